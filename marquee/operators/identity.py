@@ -8,17 +8,21 @@ ever sees one row per movie.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import language_group, split_variant_key, title_match_key, title_slug
+from marquee.operators.joins import lookup_join
 
 
-def variant_dimension(variant_keys: DataFrame) -> DataFrame:
-    """One row per distinct variant key: slug, format, language and group."""
-    keys = variant_keys.select("variant_key").where(F.col("variant_key").isNotNull()).distinct()
+def variant_dimension(variant_keys: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct variant key (within each ``by`` group): slug, format, language and group."""
+    keys = variant_keys.select(*by, "variant_key").where(F.col("variant_key").isNotNull()).distinct()
     name, fmt, language = split_variant_key(F.col("variant_key"))
     return keys.select(
+        *by,
         "variant_key",
         title_slug(name).alias("movie_slug"),
         language.alias("language"),
@@ -27,21 +31,25 @@ def variant_dimension(variant_keys: DataFrame) -> DataFrame:
     )
 
 
-def movie_dimension(variants: DataFrame) -> DataFrame:
-    """One row per slug, named after its largest variant key.
+def movie_dimension(variants: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per slug (within each ``by`` group), named after its largest variant key.
 
     Also carries the slug's smallest variant key, which decides who claims a
-    contested matching key. An empty matching key is stored as null.
+    contested matching key. An empty matching key is stored as null. The
+    matching key (whose NFKD step runs in Python) is computed once per
+    distinct name and joined back.
     """
-    per_slug = variants.groupBy(F.col("movie_slug").alias("slug")).agg(
+    per_slug = variants.groupBy(*by, F.col("movie_slug").alias("slug")).agg(
         F.max("variant_key").alias("_largest"),
         F.min("variant_key").alias("first_variant"),
         F.count(F.lit(1)).alias("variants"),
     )
     name, _, _ = split_variant_key(F.col("_largest"))
     named = per_slug.withColumn("canonical_name", name)
-    return named.withColumn("norm_key", F.nullif(title_match_key(F.col("canonical_name")), F.lit(""))).select(
-        "slug", "canonical_name", "norm_key", "variants", "first_variant"
+    names = named.select("canonical_name").distinct()
+    keys = names.withColumn("norm_key", F.nullif(title_match_key(F.col("canonical_name")), F.lit("")))
+    return lookup_join(named, keys, ["canonical_name"]).select(
+        *by, "slug", "canonical_name", "norm_key", "variants", "first_variant"
     )
 
 

@@ -171,3 +171,14 @@ def registry_buckets(registry: DataFrame, files: int = REGISTRY_FILES) -> DataFr
     """Deal codes in code-point order round-robin into files 1..``files``."""
     ranked = rank_within(registry, [], ["venue_code"], rank_col="_position")
     return ranked.withColumn("bucket", (((F.col("_position") - 1) % files) + 1).cast("int")).drop("_position")
+
+
+def refresh_counts(diff: DataFrame, prunable: DataFrame) -> DataFrame:
+    """One row: codes new, absent, protected (absent but kept) and pruned in a refresh."""
+    changes = diff.select("change").unionByName(prunable.select(F.lit("pruned").alias("change")))
+    counts = changes.agg(
+        F.count_if(F.col("change") == "new").alias("new"),
+        F.count_if(F.col("change") == "absent").alias("absent"),
+        F.count_if(F.col("change") == "pruned").alias("pruned"),
+    )
+    return counts.select("new", "absent", (F.col("absent") - F.col("pruned")).alias("protected"), "pruned")

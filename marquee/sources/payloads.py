@@ -140,14 +140,16 @@ def seat_measures(tiers: Column, seats: str, free: str, price: str) -> dict[str,
     return {"total_seats": total, "sold": sold, "available": total - sold, "gross": half_even(gross, 2)}
 
 
-def venue_showtimes(parsed_payloads: DataFrame) -> DataFrame:
-    """One row per ShowTimes entry of ShowDetails[0], with positions and seat measures.
+PAYLOAD_KEEP = ("payload_id", "run_id", "venue_code", "date_code", "captured_at", "landed_at")
+
+
+def venue_children(parsed_payloads: DataFrame) -> DataFrame:
+    """One row per child event (format and language) of ShowDetails[0], with positions.
 
     Columns kept from the payload: payload_id, run_id, venue_code, date_code,
     captured_at and landed_at when present.
     """
-    keep = [c for c in ("payload_id", "run_id", "venue_code", "date_code", "captured_at", "landed_at")
-            if c in parsed_payloads.columns]
+    keep = [c for c in PAYLOAD_KEEP if c in parsed_payloads.columns]
     detail = F.get(F.col("parsed.ShowDetails"), 0)
     events = parsed_payloads.select(
         *keep,
@@ -158,10 +160,19 @@ def venue_showtimes(parsed_payloads: DataFrame) -> DataFrame:
         *keep, "_venue", "event_pos", F.col("_event.EventTitle").alias("_title"),
         F.posexplode(_empty_if_null(F.col("_event.ChildEvents"))).alias("child_pos", "_child"),
     )
-    showtimes = children.select(
+    return children.select(
         *keep, "_venue", "event_pos", "child_pos", "_title",
         F.col("_child.EventDimension").alias("_format"), F.col("_child.EventLanguage").alias("_language"),
-        F.posexplode(_empty_if_null(F.col("_child.ShowTimes"))).alias("show_pos", "_show"),
+        F.col("_child.ShowTimes").alias("_showtimes"),
+    )
+
+
+def venue_showtimes(parsed_payloads: DataFrame) -> DataFrame:
+    """One row per ShowTimes entry of ShowDetails[0], with positions and seat measures."""
+    children = venue_children(parsed_payloads)
+    keep = [c for c in children.columns if c != "_showtimes"]
+    showtimes = children.select(
+        *keep, F.posexplode(_empty_if_null(F.col("_showtimes"))).alias("show_pos", "_show")
     )
     return showtimes.withColumns(seat_measures(F.col("_show.Categories"), "MaxSeats", "SeatsAvail", "CurPrice"))
 
@@ -171,12 +182,12 @@ def flatten_venue_feed(parsed_payloads: DataFrame) -> DataFrame:
     shows = venue_showtimes(parsed_payloads.where(F.col("status") == "ok"))
     shows = shows.where(F.col("_show.ShowDateCode") == F.col("date_code"))
     return shows.select(
-        *[c for c in ("payload_id", "run_id", "venue_code", "date_code", "captured_at", "landed_at") if c in shows.columns],
+        *[c for c in PAYLOAD_KEEP if c in shows.columns],
         "event_pos", "child_pos", "show_pos",
         compose_variant_key(F.col("_title"), F.col("_format"), F.col("_language")).alias("movie"),
         F.coalesce(F.col("_venue.VenueName"), F.lit("")).alias("venue"),
         F.col("_venue.VenueAdd").alias("address"),
-        F.col("_venue.VenueCompName").alias("chain"),
+        F.coalesce(F.col("_venue.VenueCompName"), F.lit("Unknown")).alias("chain"),
         F.coalesce(F.col("_show.ShowTime"), F.lit("")).alias("time"),
         F.coalesce(F.col("_show.Attributes"), F.lit("")).alias("audi"),
         F.coalesce(F.col("_show.SessionId"), F.lit("")).alias("session_id"),
