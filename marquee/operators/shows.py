@@ -85,7 +85,7 @@ def dedupe_first(
     Copies of a file landed twice are identical, so the later landing is
     dropped by ordering on ``landed_at`` last when it is present.
     """
-    order = list(order) + (["landed_at"] if "landed_at" in rows.columns and order == LANDED_ORDER else [])
+    order = list(order) + (["landed_at"] if "landed_at" in rows.columns and tuple(order) == LANDED_ORDER else [])
     return keep_one(rows, [*within, *keys], order, last=False)
 
 
@@ -95,7 +95,12 @@ def dedupe_last(
     within: Sequence[str] = ("run_id",),
     order: Sequence[str | Column] = LANDED_ORDER,
 ) -> DataFrame:
-    """Keep the last landed copy of every screening within each run, as merges do."""
+    """Keep the last landed copy of every screening within each run, as merges do.
+
+    Two landings of one file position are told apart by ``landed_at``; the
+    later landing is the later copy.
+    """
+    order = list(order) + (["landed_at"] if "landed_at" in rows.columns and tuple(order) == LANDED_ORDER else [])
     return keep_one(rows, [*within, *keys], order, last=True)
 
 
