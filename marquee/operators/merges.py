@@ -70,8 +70,9 @@ def upsert(
     update: Sequence[str],
     order: Sequence[str | Column],
 ) -> DataFrame:
-    """Generic upsert: within ``changes`` the last row per key in ``order`` wins;
-    new keys insert every column, existing keys overwrite only ``update``.
+    """Generic upsert of one batch: within ``changes`` the last row per key in
+    ``order`` wins; new keys insert that whole row, existing keys overwrite
+    only ``update``.
 
     The data columns are those of ``target`` (of ``changes`` when there is no
     target); ``changes`` may carry extra columns used only in ``order``.
@@ -80,7 +81,9 @@ def upsert(
     cols = target.columns if target is not None else changes.columns
     keep = [c for c in cols if c not in keys and c not in update]
     o = order_struct(*order, tie=CHANGE_TIE)
-    staged = changes.select(*cols, o.alias(FIRST)).withColumn(LAST, F.col(FIRST))
+    values = [c for c in cols if c not in keys]
+    last = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), o).alias("_row"), F.max(o).alias(FIRST))
+    staged = last.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values], FIRST).withColumn(LAST, F.col(FIRST))
     stored = None
     if target is not None:
         fields = staged.schema[FIRST].dataType.fields
