@@ -165,7 +165,8 @@ def merge_movies(wh: Warehouse, variants: DataFrame, stored_movies: DataFrame) -
              ["run_id", "slug"], ["canonical_name", "norm_key", "first_variant"], keep=["as_of", "feed_rank"])
     base = wh.read("movies_base")
     if base is None:
-        wh.write("movies_base", stored_movies.select("slug", "canonical_name", "norm_key", "first_seen_at", "last_updated"))
+        wh.write("movies_base", stored_movies.select("slug", "canonical_name", "norm_key", "first_seen_at", "last_updated"),
+                 reads_table=False)
         base = wh.read("movies_base")
     history = wh.rows("movie_proposals")
     settled = settle_match_keys(history, base)
@@ -176,7 +177,7 @@ def merge_movies(wh: Warehouse, variants: DataFrame, stored_movies: DataFrame) -
     )
     proposed = firsts.join(settled, "slug")
     movies = _movies_rows(base, proposed)
-    wh.write("movies", movies)
+    wh.write("movies", movies, reads_table=False)
 
 
 def _movies_rows(base: DataFrame, proposed: DataFrame) -> DataFrame:

@@ -39,9 +39,15 @@ class Warehouse:
                 return None
             raise
 
-    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Replace the partitions present in ``rows`` (the whole table when unpartitioned)."""
-        cut = rows.checkpoint(eager=True)
+    def write(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), reads_table: bool = True
+    ) -> None:
+        """Replace the partitions present in ``rows`` (the whole table when unpartitioned).
+
+        When ``rows`` is computed from the table itself (``reads_table``), it is
+        first checkpointed so the overwrite never deletes its own input.
+        """
+        cut = rows.checkpoint(eager=True) if reads_table else rows
         writer = cut.write.mode("overwrite")
         if partition_by:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
@@ -71,7 +77,7 @@ class Warehouse:
                 stored = stored.join(F.broadcast(touched), list(partition_by), "left_semi")
         merged = keyed_merge(stored, changes, keys, update, keep)
         cols = [c for c in changes.columns if c not in (FIRST, LAST)] + [FIRST, LAST]
-        self.write(table, merged.select(*cols), partition_by)
+        self.write(table, merged.select(*cols), partition_by, reads_table=stored is not None)
 
     def rows(self, table: str) -> DataFrame | None:
         """The stored table without its merge-order columns."""

@@ -37,6 +37,25 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: Iterable[st
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow scan over the cluster before CPU-heavy per-row work.
+
+    A table held in a few large row groups scans as a few tasks; parsing its
+    payload bodies there would leave most cores idle. When the scan has fewer
+    partitions than the default parallelism it is redistributed round-robin;
+    a wide scan (many files, the normal case at scale) is left as it is.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
+def read_payloads(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table of raw payload bodies, spread for parsing."""
+    return spread(read_table(spark, folder, name))
+
+
 def show_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "show_rows")
 
