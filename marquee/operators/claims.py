@@ -48,22 +48,38 @@ OWN, CLAIM, LEAVE = "own", "claim", "leave"
 def _settle_key(events: pd.DataFrame) -> pd.DataFrame:
     """Claims on one key in run order; returns the key or None for every claim."""
     key = events["norm_key"].iloc[0]
-    events = events.sort_values(["as_of", "feed_rank", "run_id", "kind", "first_variant", "slug"], na_position="first")
+    ordered = events.sort_values(["as_of", "feed_rank", "run_id", "kind", "first_variant", "slug"], na_position="first")
+    records = zip(
+        ordered["as_of"].tolist(), ordered["feed_rank"].tolist(), ordered["run_id"].tolist(),
+        ordered["kind"].tolist(), ordered["slug"].tolist(), ordered["first_variant"].tolist(),
+    )
     owner = None
-    out = []
-    for _, run in events.groupby(["as_of", "feed_rank", "run_id"], sort=False, dropna=False):
-        owns = run[run["kind"] == OWN]
-        if len(owns):
-            owner = owns["slug"].iloc[0]
-        claims = run[run["kind"] == CLAIM]
-        leaving = set(run.loc[run["kind"] == LEAVE, "slug"])
-        if len(claims):
+    out: list[tuple] = []
+    run = None
+    claims: list[tuple] = []
+    leaving: set = set()
+
+    def settle() -> None:
+        nonlocal owner
+        if claims:
             if owner is None:
-                owner = claims.sort_values(["first_variant", "slug"])["slug"].iloc[0]
-            for slug in claims["slug"]:
-                out.append((claims["run_id"].iloc[0], slug, key if slug == owner else None))
+                owner = min(claims)[1]
+            out.extend((run[2], slug, key if slug == owner else None) for _, slug in claims)
         if owner in leaving:
             owner = None
+
+    for as_of, rank, run_id, kind, slug, first_variant in records:
+        this_run = (as_of, rank, run_id)
+        if this_run != run:
+            settle()
+            run, claims, leaving = this_run, [], set()
+        if kind == OWN:
+            owner = slug
+        elif kind == CLAIM:
+            claims.append((first_variant, slug))
+        else:
+            leaving.add(slug)
+    settle()
     return pd.DataFrame(out, columns=["run_id", "slug", "assigned"])
 
 
