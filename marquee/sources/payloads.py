@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from marquee.functions.clock import format_show_time, show_date_code
 from marquee.functions.numeric import half_even, to_count, to_price
-from marquee.functions.text import compose_variant_key, utrim
+from marquee.functions.text import compose_variant_key
 
 S = T.StringType()
 BAD = "_corrupt"
@@ -64,14 +64,24 @@ CATALOG_BODY = _struct(
 NEXT_DATA_PATTERN = r'<script id="__NEXT_DATA__" type="application/json">([\s\S]*?)</script>'
 
 
+# The first character after leading whitespace. Anchored at the start, so
+# only the leading whitespace is read, never the whole body. The JSON
+# parser itself skips whitespace around the value.
+FIRST_CHAR_PATTERN = r"(?s)^[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]*(.)"
+
+
+def first_char(body: Column) -> Column:
+    return F.regexp_extract(body, FIRST_CHAR_PATTERN, 1)
+
+
 def _parsed_ok(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[BAD].isNull()
 
 
 def parse_venue_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``parsed`` and ``status``: bad_body unless the trimmed body is a JSON object."""
-    body = utrim(F.col("body"))
-    parsed = F.when(body.startswith("{"), F.from_json(body, VENUE_BODY, PARSE_OPTIONS))
+    body = F.col("body")
+    parsed = F.when(first_char(body) == "{", F.from_json(body, VENUE_BODY, PARSE_OPTIONS))
     df = payloads.withColumn("parsed", parsed)
     status = F.when(_parsed_ok(F.col("parsed")), F.lit("ok")).otherwise(F.lit("bad_body"))
     return df.withColumn("status", status)
@@ -83,9 +93,9 @@ def parse_movie_pages(pages: DataFrame) -> DataFrame:
     The page JSON is the body itself when it is a JSON object, else the first
     embedded page-data script.
     """
-    body = utrim(F.col("body"))
-    script = F.regexp_extract(F.col("body"), NEXT_DATA_PATTERN, 1)
-    text = F.when(body.startswith("{"), body).when(F.col("body").rlike(NEXT_DATA_PATTERN), script)
+    body = F.col("body")
+    script = F.nullif(F.regexp_extract(body, NEXT_DATA_PATTERN, 1), F.lit(""))
+    text = F.when(first_char(body) == "{", body).otherwise(script)
     parsed = F.when(F.col("http_status") == 200, F.from_json(text, MOVIE_BODY, PARSE_OPTIONS))
     df = pages.withColumn("parsed", parsed)
     status = (
@@ -99,8 +109,8 @@ def parse_movie_pages(pages: DataFrame) -> DataFrame:
 
 def parse_catalog_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``parsed`` and ``status``: http_error for non-200, bad_body unless a JSON object."""
-    body = utrim(F.col("body"))
-    parsed = F.when((F.col("http_status") == 200) & body.startswith("{"), F.from_json(body, CATALOG_BODY, PARSE_OPTIONS))
+    body = F.col("body")
+    parsed = F.when((F.col("http_status") == 200) & (first_char(body) == "{"), F.from_json(body, CATALOG_BODY, PARSE_OPTIONS))
     df = payloads.withColumn("parsed", parsed)
     status = (
         F.when(F.col("http_status") != 200, F.lit("http_error"))
