@@ -18,6 +18,7 @@ from marquee.operators.landing import VENUE_PAYLOAD_ORDER, enrich_venue_geo
 from marquee.operators.merges import CHANGE_TIE, FIRST, LAST, order_struct
 from marquee.sinks.warehouse import Warehouse
 from marquee.sources import payloads
+from marquee.sources.tables import spread
 
 LANDED = "venue_show_rows"
 QUARANTINE = "venue_quarantine"
@@ -27,9 +28,8 @@ ROW_COLUMNS = (
 )
 
 
-def land_batch(wh: Warehouse, batch: DataFrame, registry: DataFrame) -> None:
-    """Merge one batch of landed payloads into the landed rows and the quarantine."""
-    parsed = payloads.parse_venue_payloads(batch)
+def land_batch(wh: Warehouse, parsed: DataFrame, registry: DataFrame) -> None:
+    """Merge one batch of parsed payloads into the landed rows and the quarantine."""
     bad = parsed.where(F.col("status") != "ok").select("payload_id", "run_id", "status", "landed_at")
     o = order_struct("payload_id", tie=CHANGE_TIE)
     wh.merge(QUARANTINE, bad.withColumns({FIRST: o, LAST: o}), ["payload_id"], ["status", "run_id", "landed_at"])
@@ -54,7 +54,13 @@ def stream_venue_payloads(
     checkpoint = checkpoint or f"{wh.root}/_checkpoints/venue_payloads"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        land_batch(wh, batch, registry)
+        # The parsed batch feeds both the quarantine and the landed rows; keep
+        # it for the two merges (it can be recomputed from the source files).
+        parsed = payloads.parse_venue_payloads(spread(batch)).persist()
+        try:
+            land_batch(wh, parsed, registry)
+        finally:
+            parsed.unpersist()
 
     stream = (
         spark.readStream.schema(schema)

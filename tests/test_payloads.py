@@ -120,3 +120,31 @@ def test_movie_page_landing(spark, folder):
             if key not in kept:
                 kept[key] = row
     assert rows_of(plans.movie_page_landing(spark, folder)) == Counter(kept.values())
+
+
+def test_payload_stream_equals_landing(spark, folder, scratch):
+    """Payloads land as three files by landed_at, each picked up by a restart of the stream."""
+    import os
+    import uuid
+
+    import pyarrow.parquet as pq
+    from pyspark.sql import functions as F
+
+    from marquee.sinks.warehouse import Warehouse
+    from marquee.streaming.payloads import LANDED, stream_venue_payloads
+
+    table = read_table(spark, folder, "venue_payloads")
+    stamps = sorted(r[0] for r in table.select("landed_at").collect())
+    cuts = [stamps[len(stamps) // 3], stamps[2 * len(stamps) // 3]]
+    landing = f"{scratch}/payload-landing-{uuid.uuid4().hex[:8]}"
+    os.makedirs(landing)
+    wh = Warehouse(spark, f"{scratch}/payload-wh-{uuid.uuid4().hex[:8]}")
+    conds = [F.col("landed_at") <= F.lit(cuts[0]),
+             (F.col("landed_at") > F.lit(cuts[0])) & (F.col("landed_at") <= F.lit(cuts[1])),
+             F.col("landed_at") > F.lit(cuts[1])]
+    for i, cond in enumerate(conds):
+        pq.write_table(table.where(cond).toArrow(), f"{landing}/part{i}.parquet")
+        stream_venue_payloads(spark, landing, table.schema, wh, read_table(spark, folder, "registry_records"),
+                              checkpoint=f"{landing}-checkpoint")
+    streamed = wh.rows(LANDED).select(*plans.LANDED_COLUMNS)
+    assert rows_of(streamed) == rows_of(plans.venue_payload_landing(spark, folder))
