@@ -206,9 +206,22 @@ def ingest_runs(
     matches: DataFrame,
     stored_movies: DataFrame,
     tables: Iterable[str] = ALL_TABLES,
+    granular_only: bool = False,
+    aggregates_only: bool = False,
 ) -> None:
-    """Merge the landed rows of complete runs into the requested tables."""
+    """Merge the landed rows of complete runs into the requested tables.
+
+    ``granular_only`` writes only the session logs; ``aggregates_only``
+    writes everything but the logs. Setting both is an error.
+    """
+    if granular_only and aggregates_only:
+        raise ValueError("granular_only and aggregates_only exclude each other")
     tables = set(tables)
+    logs = {"show_log_bms", "show_log_district"}
+    if granular_only:
+        tables &= logs
+    if aggregates_only:
+        tables -= logs
     staged = stage_rows(rows, runs, matches).checkpoint(eager=True)
     variants, cities, chains = _summary_changes(staged)
     if {"current_daily", "current_advance", "history", "variants", "movies"} & tables:

@@ -37,11 +37,11 @@ def rank_within(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*_cols(groups), *_cols(order)]
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    # Row ids encode (partition, position); the numbered rows are checkpointed
-    # so both uses below see the same partitioning even if a stage reruns.
+    # Row ids are consecutive within a partition; the numbered rows are
+    # checkpointed so both uses below see the same numbers even if a stage reruns.
     numbered = (
         ranged.withColumn("_row_id", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_row_id"), 33))
+        .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
     pieces = numbered.groupBy("_part", *groups).agg(

@@ -17,6 +17,7 @@ from marquee.functions.clock import date_code_to_date, ist_date
 from marquee.functions.measures import fast_filling, housefull, occupancy
 from marquee.functions.numeric import to_money_units
 from marquee.functions.text import fallback_variant_key
+from marquee.operators.joins import lookup_join
 
 # Columns that become 'Unknown' when null or empty.
 UNKNOWN_DEFAULTS = ("movie", "venue", "chain", "city", "state")
@@ -128,7 +129,7 @@ def route_by_date(rows: DataFrame, runs: DataFrame) -> DataFrame:
     their date is the run's India date and advance otherwise, past dates too.
     """
     run_info = runs.select("run_id", F.col("as_of"), F.col("mode").alias("_run_mode"))
-    routed = with_date(rows).join(run_info, "run_id", "left")
+    routed = lookup_join(with_date(rows), run_info, ["run_id"])
     today = ist_date(F.col("as_of"))
     movie_feed_mode = F.when(F.col("date_for") == today, F.lit("daily")).otherwise(F.lit("advance"))
     mode = F.when(F.col("source") == "BMS", F.col("_run_mode")).otherwise(movie_feed_mode)
@@ -144,7 +145,7 @@ def best_matches(matches: DataFrame) -> DataFrame:
 def resolve_variant_keys(rows: DataFrame, matches: DataFrame) -> DataFrame:
     """Add ``variant_key``: the movie text for venue-feed rows, the matched
     venue-feed key for movie-feed rows, else a stand-in key. Adds no rows."""
-    joined = rows.join(best_matches(matches), "district_movie_id", "left")
+    joined = lookup_join(rows, best_matches(matches), ["district_movie_id"])
     fallback = fallback_variant_key(F.col("movie"), F.col("language"))
     key = F.when(F.col("source") == "District", F.coalesce(F.col("_matched_key"), fallback)).otherwise(F.col("movie"))
     return joined.withColumn("variant_key", key).drop("_matched_key")
@@ -173,7 +174,7 @@ def prepared_rows(rows: DataFrame, matches: DataFrame, runs: DataFrame | None =
     out = live_cutoff(with_date(dedupe_first(normalize_show_rows(rows))))
     if runs is not None:
         run_info = runs.select("run_id", "as_of", F.col("mode").alias("_run_mode"))
-        out = out.join(run_info, "run_id", "left")
+        out = lookup_join(out, run_info, ["run_id"])
         today = ist_date(F.col("as_of"))
         movie_feed_mode = F.when(F.col("date_for") == today, F.lit("daily")).otherwise(F.lit("advance"))
         out = out.withColumn(

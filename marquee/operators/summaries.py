@@ -20,6 +20,7 @@ from marquee.functions.geo import state_region
 from marquee.functions.measures import nett_estimate, published_occupancy
 from marquee.functions.numeric import from_money_units, half_even, money, to_money_units
 from marquee.functions.text import language_group, split_variant_key
+from marquee.operators.joins import lookup_join
 
 SUMMARY_KEY = ("run_id", "source", "date_for", "variant_key")
 
@@ -191,7 +192,7 @@ def end_of_day_totals(variants: DataFrame, runs: DataFrame) -> DataFrame:
     variant missing from the last run keeps its latest earlier run.
     """
     run_info = runs.where(F.col("mode") == "daily").select("run_id", F.col("as_of").alias("snapshot_at"))
-    same_day = variants.join(run_info, "run_id").where(F.col("date_for") == ist_date(F.col("snapshot_at")))
+    same_day = lookup_join(variants, run_info, ["run_id"], how="inner").where(F.col("date_for") == ist_date(F.col("snapshot_at")))
     latest = same_day.groupBy("source", "date_for", "variant_key").agg(
         F.max_by(F.struct(*[c for c in same_day.columns if c not in ("source", "date_for", "variant_key")]),
                  F.struct("snapshot_at", "run_id")).alias("_row")

@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import venues
+from marquee.operators.joins import sized_broadcast
+from marquee.session import new_job_folder
+from marquee.sinks.files import export_registry
+from marquee.sinks.warehouse import Warehouse
 from marquee.sources import payloads
+from marquee.sources.files import read_registry_files
 from marquee.sources.tables import read_table, show_rows
 
 
@@ -33,9 +38,8 @@ def discovered(spark: SparkSession, folder: str, run_id: str, cities: DataFrame
     """Venues of one crawl's ok payloads, optionally only those of ``cities`` (region_slug)."""
     crawl = read_table(spark, folder, "catalog_payloads").where(F.col("run_id") == run_id)
     if cities is not None:
-        crawl = crawl.join(
-            F.broadcast(cities.select(F.col("region_slug").alias("city_slug")).distinct()), "city_slug", "left_semi"
-        )
+        slugs = cities.select(F.col("region_slug").alias("city_slug")).distinct()
+        crawl = crawl.join(sized_broadcast(slugs), "city_slug", "left_semi")
     entries = payloads.catalog_entries(payloads.parse_catalog_payloads(crawl))
     return venues.catalog_venues(entries, read_table(spark, folder, "city_catalog"))
 
@@ -82,18 +86,44 @@ def prunable_venues(spark: SparkSession, folder: str, run_id: str | None = None)
     return venues.prunable_venues(reg, diff, active, as_of)
 
 
-def venue_registry_refresh(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+def refreshed_registry(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """The registry after a crawl: prunable codes removed, new codes added and stamped."""
     as_of, reg, found, diff, active = _refresh_inputs(spark, folder, run_id)
     prunable = venues.prunable_venues(reg, diff, active, as_of)
     return venues.refresh_registry(reg, found, prunable, as_of)
 
 
-def refresh_counts(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
-    """Counts of new, absent, protected (absent but kept) and pruned codes of a refresh."""
-    as_of, reg, found, diff, active = _refresh_inputs(spark, folder, run_id)
+def publish_refresh(spark: SparkSession, folder: str, run_id: str | None = None, root: str | None = None) -> str:
+    """Refresh the registry from a crawl and publish it; returns the folder written.
+
+    Writes the registry files (``<root>/registry``, eight buckets of JSON
+    objects keyed by venue code), overwrites the venues table from the
+    registry as read back from those files (so codes no longer listed are
+    deleted) and records the refresh counts (``<root>/refresh_counts``).
+    """
+    run_id, as_of = _crawl(spark, folder, run_id)
+    root = root or new_job_folder(spark, "venues")
+    _, reg, found, diff, active = _refresh_inputs(spark, folder, run_id)
     prunable = venues.prunable_venues(reg, diff, active, as_of)
-    return venues.refresh_counts(diff, prunable)
+    refreshed = venues.refresh_registry(reg, found, prunable, as_of)
+    export_registry(venues.registry_buckets(refreshed), f"{root}/registry")
+    wh = Warehouse(spark, root)
+    published = read_registry_files(spark, f"{root}/registry")
+    wh.write("venues", venues.venue_rows(published, as_of), reads_table=False)
+    wh.write("refresh_counts", venues.refresh_counts(diff, prunable), reads_table=False)
+    return root
+
+
+def venue_registry_refresh(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Refresh and publish the registry; the registry as read back from the written files."""
+    root = publish_refresh(spark, folder, run_id)
+    return read_registry_files(spark, f"{root}/registry")
+
+
+def refresh_counts(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Counts of new, absent, protected (absent but kept) and pruned codes of a published refresh."""
+    root = publish_refresh(spark, folder, run_id)
+    return Warehouse(spark, root).rows("refresh_counts")
 
 
 def target_cities(spark: SparkSession, folder: str, states: Sequence[str] = venues.TARGET_STATES) -> DataFrame:
@@ -112,12 +142,16 @@ def regional_registry_recovery(
 
 
 def venue_table_sync(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
-    """The venues table rebuilt from the refreshed registry."""
-    run_id, as_of = _crawl(spark, folder, run_id)
-    return venues.venue_rows(venue_registry_refresh(spark, folder, run_id), as_of)
+    """The venues table as overwritten from the refreshed registry."""
+    root = publish_refresh(spark, folder, run_id)
+    return Warehouse(spark, root).rows("venues")
 
 
 def registry_export(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
-    """Bucket (1 to 8) of every code of the refreshed registry, dealt in code order."""
-    refreshed = venue_registry_refresh(spark, folder, run_id)
-    return venues.registry_buckets(refreshed).select("venue_code", "bucket")
+    """Bucket (1 to 8) of every code of the refreshed registry, dealt in code order, as written."""
+    root = publish_refresh(spark, folder, run_id)
+    lines = spark.read.text(f"{root}/registry")
+    keys = lines.select(
+        F.explode(F.json_object_keys("value")).alias("venue_code"), F.col("bucket").cast("int").alias("bucket")
+    )
+    return keys

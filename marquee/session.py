@@ -9,8 +9,6 @@ a cluster would provide.
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,16 +46,18 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: st
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a new local one only when none is set."""
-    current = spark.conf.get(CHECKPOINT_CONF, None)
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jdir.isDefined():
-        return jdir.get()
-    if not current:
-        current = tempfile.mkdtemp(prefix="marquee-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+    """The session's checkpoint folder.
+
+    Uses the folder already set on the context, else ``spark.checkpoint.dir``;
+    only when neither is set does it take a folder under the warehouse root,
+    which is shared storage on a cluster.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = spark.conf.get(CHECKPOINT_CONF, None) or f"{warehouse_root(spark)}/_checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir() or folder
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -71,15 +71,3 @@ def warehouse_root(spark: SparkSession) -> str:
 def new_job_folder(spark: SparkSession, prefix: str) -> str:
     """A fresh folder name under the warehouse for one job's tables."""
     return f"{warehouse_root(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
-
-
-def apply_job_conf(spark: SparkSession) -> None:
-    """Set the settings jobs rely on where the session leaves them at defaults."""
-    for k, v in JOB_CONF.items():
-        if k == "spark.sql.session.timeZone":
-            continue
-        spark.conf.set(k, v)
-
-
-def env_int(name: str, default: int) -> int:
-    return int(os.environ.get(name, default))

@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import sized_broadcast
 from marquee.operators.merges import FIRST, LAST, keyed_merge
 from marquee.session import ensure_checkpoint_dir
 
@@ -74,7 +75,7 @@ class Warehouse:
                 stored = stored.withColumn(c, F.col(c).cast(changes.schema[c].dataType))
             if partition_by:
                 touched = changes.select(*partition_by).distinct()
-                stored = stored.join(F.broadcast(touched), list(partition_by), "left_semi")
+                stored = stored.join(sized_broadcast(touched), list(partition_by), "left_semi")
         merged = keyed_merge(stored, changes, keys, update, keep)
         cols = [c for c in changes.columns if c not in (FIRST, LAST)] + [FIRST, LAST]
         self.write(table, merged.select(*cols), partition_by, reads_table=stored is not None)

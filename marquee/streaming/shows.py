@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.ingest import ALL_TABLES, ingest_runs
+from marquee.operators.joins import sized_broadcast
 from marquee.sinks.warehouse import Warehouse
 
 STAGED = "landed_rows"
@@ -49,9 +50,9 @@ def ingest_ready_runs(
     n = ready.count()
     if n == 0:
         return 0
-    rows = wh.read(STAGED).drop("batch").join(F.broadcast(ready.select("run_id")), "run_id", "left_semi")
-    ingest_runs(wh, rows, runs.join(F.broadcast(ready.select("run_id")), "run_id", "left_semi"), matches,
-                stored_movies, ALL_TABLES)
+    ready_ids = sized_broadcast(ready.select("run_id"))
+    rows = wh.read(STAGED).drop("batch").join(ready_ids, "run_id", "left_semi")
+    ingest_runs(wh, rows, runs.join(ready_ids, "run_id", "left_semi"), matches, stored_movies, ALL_TABLES)
     progress = ready.select("run_id", F.col("staged_rows").alias("ingested_rows"))
     done = wh.read(PROGRESS)
     if done is not None:
