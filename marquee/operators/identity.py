@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import language_group, split_variant_key, title_match_key, title_slug
-from marquee.operators.joins import lookup_join
 
 
 def variant_dimension(variant_keys: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -48,7 +47,10 @@ def movie_dimension(variants: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     named = per_slug.withColumn("canonical_name", name)
     names = named.select("canonical_name").distinct()
     keys = names.withColumn("norm_key", F.nullif(title_match_key(F.col("canonical_name")), F.lit("")))
-    return lookup_join(named, keys, ["canonical_name"]).select(
+    # Names are never null here. The name list is only known after the
+    # upstream aggregation, so the join is left to adaptive execution, which
+    # broadcasts it from its measured size instead of counting it first.
+    return named.join(keys, "canonical_name", "left").select(
         *by, "slug", "canonical_name", "norm_key", "variants", "first_variant"
     )
 
