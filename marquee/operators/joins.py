@@ -32,18 +32,19 @@ def sized_broadcast(dim: DataFrame) -> DataFrame:
 def lookup_join(facts: DataFrame, dim: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts`` to a dimension whose keys are unique.
 
-    Fact rows with a null key never match, so they bypass the join instead of
-    piling into one shuffle partition.
+    A dimension within the row limit is broadcast. A larger one is shuffled;
+    then fact rows with a null key, which can never match, bypass the join
+    instead of piling into one shuffle partition.
     """
     keys = list(keys)
+    if dim.count() <= broadcast_limit(dim):
+        return facts.join(F.broadcast(dim), keys, how)
     has_key = F.lit(True)
     for k in keys:
         has_key = has_key & F.col(k).isNotNull()
-    keyed = facts.where(has_key)
-    joined = keyed.join(sized_broadcast(dim), keys, how)
+    joined = facts.where(has_key).join(dim, keys, how)
     if how not in ("left", "left_outer", "leftouter"):
         return joined
-    unkeyed = facts.where(~has_key)
     extra = [c for c in dim.columns if c not in keys]
-    filled = unkeyed.withColumns({c: F.lit(None).cast(dim.schema[c].dataType) for c in extra})
+    filled = facts.where(~has_key).withColumns({c: F.lit(None).cast(dim.schema[c].dataType) for c in extra})
     return joined.unionByName(filled.select(*joined.columns))

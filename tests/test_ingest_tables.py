@@ -22,13 +22,18 @@ MEASURES = ("shows", "gross", "sold", "total_seats", "venues", "fastfilling", "h
             "nett_cr_est")
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return str(data_root / request.param)
+
+
 def norm_rows(rows):
     return Counter(tuple(_norm(v, 6) for v in r) for r in rows)
 
 
 @pytest.fixture(scope="module")
-def runs(spark, sf001):
-    return {r["run_id"]: r.asDict() for r in capture_runs(spark, sf001).collect()}
+def runs(spark, folder):
+    return {r["run_id"]: r.asDict() for r in capture_runs(spark, folder).collect()}
 
 
 def ordered_runs(runs, feed=None, mode=None):
@@ -45,8 +50,8 @@ def table_mode(row, run):
 
 
 @pytest.fixture(scope="module")
-def variant_rows(spark, sf001):
-    rows = summaries.variant_summary(spark, sf001).collect()
+def variant_rows(spark, folder):
+    rows = summaries.variant_summary(spark, folder).collect()
     by_run = {}
     for r in rows:
         by_run.setdefault(r["run_id"], []).append(r.asDict())
@@ -64,25 +69,25 @@ def replay_current(runs, variant_rows, feed, keyed_by_date, source, mode_wanted)
     return list(table.values())
 
 
-def test_venue_feed_daily_ingest(spark, sf001, runs, variant_rows):
+def test_venue_feed_daily_ingest(spark, folder, runs, variant_rows):
     expected = [r[1:] for r in replay_current(runs, {k: v for k, v in variant_rows.items() if runs.get(k, {}).get("mode") == "daily"},
                                                 "venue_feed", False, "BMS", "daily")]
-    assert norm_rows(ingest.venue_feed_daily_ingest(spark, sf001).collect()) == norm_rows(expected)
+    assert norm_rows(ingest.venue_feed_daily_ingest(spark, folder).collect()) == norm_rows(expected)
 
 
-def test_venue_feed_advance_ingest(spark, sf001, runs, variant_rows):
+def test_venue_feed_advance_ingest(spark, folder, runs, variant_rows):
     advance = {k: v for k, v in variant_rows.items() if runs.get(k, {}).get("mode") == "advance"}
     expected = [r[1:] for r in replay_current(runs, advance, "venue_feed", True, "BMS", "advance")]
-    assert norm_rows(ingest.venue_feed_advance_ingest(spark, sf001).collect()) == norm_rows(expected)
+    assert norm_rows(ingest.venue_feed_advance_ingest(spark, folder).collect()) == norm_rows(expected)
 
 
-def test_movie_feed_ingest(spark, sf001, runs, variant_rows):
+def test_movie_feed_ingest(spark, folder, runs, variant_rows):
     expected = (replay_current(runs, variant_rows, "movie_feed", False, "District", "daily")
                 + replay_current(runs, variant_rows, "movie_feed", True, "District", "advance"))
-    assert norm_rows(ingest.movie_feed_ingest(spark, sf001).collect()) == norm_rows(expected)
+    assert norm_rows(ingest.movie_feed_ingest(spark, folder).collect()) == norm_rows(expected)
 
 
-def test_snapshot_history_append(spark, sf001, runs, variant_rows):
+def test_snapshot_history_append(spark, folder, runs, variant_rows):
     expected = []
     for run_id, rows in variant_rows.items():
         if run_id not in runs:
@@ -91,11 +96,11 @@ def test_snapshot_history_append(spark, sf001, runs, variant_rows):
         for r in rows:
             expected.append((r["source"], table_mode(r, run), r["variant_key"], r["date_for"], run["as_of"], r["shows"],
                              r["gross"], r["sold"], r["total_seats"], r["occupancy"], r["nett_cr_est"]))
-    assert norm_rows(ingest.snapshot_history_append(spark, sf001).collect()) == norm_rows(expected)
+    assert norm_rows(ingest.snapshot_history_append(spark, folder).collect()) == norm_rows(expected)
 
 
-def test_city_table_merge(spark, sf001, runs):
-    rows = summaries.city_summary(spark, sf001).collect()
+def test_city_table_merge(spark, folder, runs):
+    rows = summaries.city_summary(spark, folder).collect()
     by_run = {}
     for r in rows:
         by_run.setdefault(r["run_id"], []).append(r.asDict())
@@ -106,11 +111,11 @@ def test_city_table_merge(spark, sf001, runs):
             table[(r["source"], mode, r["variant_key"], r["date_for"], r["city"])] = (
                 r["source"], mode, r["variant_key"], r["date_for"], r["city"], r["state"], r["region"], r["shows"],
                 r["gross"], r["sold"], r["total_seats"], r["venues"], r["fastfilling"], r["housefull"], r["occupancy"])
-    assert norm_rows(ingest.city_table_merge(spark, sf001).collect()) == norm_rows(table.values())
+    assert norm_rows(ingest.city_table_merge(spark, folder).collect()) == norm_rows(table.values())
 
 
-def test_chain_table_merge(spark, sf001, runs):
-    rows = summaries.chain_summary(spark, sf001).collect()
+def test_chain_table_merge(spark, folder, runs):
+    rows = summaries.chain_summary(spark, folder).collect()
     by_run = {}
     for r in rows:
         by_run.setdefault(r["run_id"], []).append(r.asDict())
@@ -122,7 +127,7 @@ def test_chain_table_merge(spark, sf001, runs):
             is_pic = table[key][5] if key in table else r["is_pic"]
             table[key] = (*key, is_pic, r["sold_adj"], r["gross_adj"], r["shows"], r["gross"], r["sold"],
                           r["total_seats"], r["venues"], r["fastfilling"], r["housefull"], r["occupancy"])
-    assert norm_rows(ingest.chain_table_merge(spark, sf001).collect()) == norm_rows(table.values())
+    assert norm_rows(ingest.chain_table_merge(spark, folder).collect()) == norm_rows(table.values())
 
 
 def replay_log(runs, log_rows, feed, source):
@@ -144,13 +149,13 @@ def replay_log(runs, log_rows, feed, source):
     return table.values()
 
 
-def test_venue_show_log_merge(spark, sf001, runs):
-    rows = shows.shows.show_log_rows(shows.deduped_rows(spark, sf001)).collect()
+def test_venue_show_log_merge(spark, folder, runs):
+    rows = shows.shows.show_log_rows(shows.deduped_rows(spark, folder)).collect()
     logged = [dict(r.asDict(), variant_key=r["movie"]) for r in rows]
     expected = [(r["show_date"], r["session_key"], r["variant_key"], r["total_seats"], r["sold"], r["available"],
                  r["gross"], r["occupancy"], r["first_seen_at"], r["last_updated_at"], r["mins_left"])
                 for r in replay_log(runs, logged, "venue_feed", "BMS")]
-    assert norm_rows(ingest.venue_show_log_merge(spark, sf001).collect()) == norm_rows(expected)
+    assert norm_rows(ingest.venue_show_log_merge(spark, folder).collect()) == norm_rows(expected)
 
 
 def run_variant_keys(runs, variant_rows):
@@ -158,7 +163,7 @@ def run_variant_keys(runs, variant_rows):
         yield run, sorted({r["variant_key"] for r in variant_rows.get(run["run_id"], [])})
 
 
-def test_variant_table_merge(spark, sf001, runs, variant_rows):
+def test_variant_table_merge(spark, folder, runs, variant_rows):
     table = {}
     for run, keys in run_variant_keys(runs, variant_rows):
         for k in keys:
@@ -166,11 +171,11 @@ def test_variant_table_merge(spark, sf001, runs, variant_rows):
             first = table.get(k)
             table[k] = (k, first[1] if first else brute.slugify(name), lang, brute.language_group(lang), fmt,
                         first[5] if first else run["as_of"])
-    assert norm_rows(ingest.variant_table_merge(spark, sf001).collect()) == norm_rows(table.values())
+    assert norm_rows(ingest.variant_table_merge(spark, folder).collect()) == norm_rows(table.values())
 
 
-def test_movie_table_merge(spark, sf001, runs, variant_rows):
-    stored = {r["slug"]: r.asDict() for r in read_table(spark, sf001, "stored_movies").collect()}
+def test_movie_table_merge(spark, folder, runs, variant_rows):
+    stored = {r["slug"]: r.asDict() for r in read_table(spark, folder, "stored_movies").collect()}
     table = {s: dict(r) for s, r in stored.items()}
     for run, keys in run_variant_keys(runs, variant_rows):
         by_slug = {}
@@ -200,20 +205,20 @@ def test_movie_table_merge(spark, sf001, runs, variant_rows):
                 table[slug] = dict(slug=slug, canonical_name=name, norm_key=assigned[slug], first_seen_at=run["as_of"],
                                    last_updated=run["as_of"])
     expected = [(r["slug"], r["canonical_name"], r["norm_key"], r["first_seen_at"], r["last_updated"]) for r in table.values()]
-    got = ingest.movie_table_merge(spark, sf001).collect()
+    got = ingest.movie_table_merge(spark, folder).collect()
     assert norm_rows(got) == norm_rows(expected)
     keys = [r["norm_key"] for r in got if r["norm_key"] is not None]
     assert len(keys) == len(set(keys))
 
 
-def test_movie_show_log_merge(spark, sf001, runs):
+def test_movie_show_log_merge(spark, folder, runs):
     from marquee.operators import shows as show_ops
     from marquee.sources.tables import movie_matches, show_rows
 
-    rows = show_ops.resolve_variant_keys(show_ops.show_log_rows(shows.deduped_rows(spark, sf001)),
-                                         movie_matches(spark, sf001)).collect()
+    rows = show_ops.resolve_variant_keys(show_ops.show_log_rows(shows.deduped_rows(spark, folder)),
+                                         movie_matches(spark, folder)).collect()
     logged = [r.asDict() for r in rows]
     expected = [(r["show_date"], r["session_key"], r["variant_key"], r["total_seats"], r["sold"], r["available"],
                  r["gross"], r["occupancy"], r["first_seen_at"], r["last_updated_at"], r["movie"])
                 for r in replay_log(runs, logged, "movie_feed", "District")]
-    assert norm_rows(ingest.movie_show_log_merge(spark, sf001).collect()) == norm_rows(expected)
+    assert norm_rows(ingest.movie_show_log_merge(spark, folder).collect()) == norm_rows(expected)
