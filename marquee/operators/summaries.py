@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.chains import block_adjustment, block_rate, chain_family
@@ -210,3 +210,28 @@ def cross_feed_comparison(eod: DataFrame) -> DataFrame:
         *key, F.col("gross").alias("district_gross"), F.col("sold").alias("district_sold")
     )
     return venue_feed.join(movie_feed, key, "full_outer")
+
+
+def sales_pace(variants: DataFrame) -> DataFrame:
+    """Change between consecutive captures of each variant and show date.
+
+    ``variants`` are per-run variant summaries with ``as_of`` and
+    ``table_mode``. Per (source, mode, variant, show date), in capture
+    order: sold and gross added since the previous capture and tickets sold
+    per hour between the two captures; the first capture has no previous
+    one and gets nulls. A window holds one variant's captures of one show
+    date, a few dozen rows, never a whole hot film.
+    """
+    key = ["source", "table_mode", "variant_key", "date_for"]
+    w = Window.partitionBy(*key).orderBy("as_of", "run_id")
+    prev_sold = F.lag("sold").over(w)
+    prev_units = F.lag("gross_units").over(w)
+    prev_at = F.lag("as_of").over(w)
+    hours = (F.unix_micros(F.col("as_of")) - F.unix_micros(prev_at)) / 3.6e9
+    sold_delta = F.col("sold") - prev_sold
+    return variants.select(
+        "source", F.col("table_mode").alias("mode"), "variant_key", "date_for", F.col("as_of").alias("snapshot_at"),
+        "sold", "gross", prev_at.alias("previous_at"), sold_delta.alias("sold_added"),
+        money(F.col("gross_units") - prev_units).alias("gross_added"),
+        F.when(hours > 0, half_even(sold_delta / hours, 2)).alias("sold_per_hour"),
+    )

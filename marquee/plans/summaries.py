@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marquee.functions.chains import block_rate, chain_family as family_expr
 from marquee.functions.geo import state_region as region_expr
 from marquee.operators import shows, summaries
+from marquee.operators.ingest import RUN_KEY, stage_rows
 from marquee.sources.tables import capture_runs, movie_matches, read_table, show_rows
 
 KEY = list(summaries.SUMMARY_KEY)
@@ -100,3 +101,10 @@ def state_region(spark: SparkSession, folder: str) -> DataFrame:
         .distinct()
     )
     return states.select("state", region_expr(F.col("state")).alias("region"))
+
+
+def sales_pace(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets and gross added between consecutive captures of each variant and show date."""
+    staged = stage_rows(show_rows(spark, folder), capture_runs(spark, folder), movie_matches(spark, folder))
+    variants = summaries.variant_summary(shows.with_bands(shows.live_cutoff(staged)), RUN_KEY)
+    return summaries.sales_pace(variants)

@@ -131,7 +131,7 @@ def target_cities(spark: SparkSession, folder: str, states: Sequence[str] = venu
     return venues.target_cities(read_table(spark, folder, "city_catalog"), states)
 
 
-def regional_registry_recovery(
+def recovered_registry(
     spark: SparkSession, folder: str, run_id: str | None = None, states: Sequence[str] = venues.TARGET_STATES
 ) -> DataFrame:
     """The registry plus venues of the target states' cities found by a crawl; nothing removed."""
@@ -141,6 +141,25 @@ def regional_registry_recovery(
     return venues.recover_registry(registry(spark, folder), found, as_of)
 
 
+def publish_recovery(
+    spark: SparkSession, folder: str, run_id: str | None = None, states: Sequence[str] = venues.TARGET_STATES,
+    root: str | None = None,
+) -> str:
+    """Recover the target states' venues from a crawl and publish the registry and venues table."""
+    run_id, as_of = _crawl(spark, folder, run_id)
+    root = root or new_job_folder(spark, "venues")
+    export_registry(venues.registry_buckets(recovered_registry(spark, folder, run_id, states)), f"{root}/registry")
+    published = read_registry_files(spark, f"{root}/registry")
+    Warehouse(spark, root).write("venues", venues.venue_rows(published, as_of), reads_table=False)
+    return root
+
+
+def regional_registry_recovery(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Recover and publish; the registry as read back from the written files."""
+    root = publish_recovery(spark, folder, run_id)
+    return read_registry_files(spark, f"{root}/registry")
+
+
 def venue_table_sync(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """The venues table as overwritten from the refreshed registry."""
     root = publish_refresh(spark, folder, run_id)

@@ -32,7 +32,7 @@ def test_shard_files_in_name_order_skip_bad_files(spark, scratch):
     row = {"movie": "Alpha [2D | Hindi]", "venue": "Sitara", "time": "09:30 PM", "audi": "AUDI 1",
            "session_id": 7, "totalSeats": "120", "sold": 30, "available": 90, "gross": 4500.5, "date": "20261105"}
     with open(f"{folder}/detailed2.json", "w", encoding="utf-8") as f:
-        json.dump([row, dict(row, session_id=8)], f, ensure_ascii=False)
+        json.dump([row, dict(row, session_id=8)], f, ensure_ascii=False, indent=2)
     with open(f"{folder}/detailed10.json", "w", encoding="utf-8") as f:
         json.dump([dict(row, movie="Bêta", sold="31")], f, ensure_ascii=False)
     with open(f"{folder}/detailed3.json", "w", encoding="utf-8") as f:
@@ -66,3 +66,21 @@ def test_ingest_flags_exclude_each_other(spark, sf0001):
     rows = read_table(spark, sf0001, "show_rows")
     with pytest.raises(ValueError):
         ingest_runs(None, rows, rows, rows, rows, granular_only=True, aggregates_only=True)
+
+
+def test_city_catalog_files(spark, scratch):
+    folder = f"{scratch}/cities-{uuid.uuid4().hex[:8]}"
+    os.makedirs(f"{folder}/a")
+    os.makedirs(f"{folder}/b")
+    # Made-up city catalogs for the test.
+    with open(f"{folder}/a/cities.json", "w", encoding="utf-8") as f:
+        json.dump([{"RegionSlug": "vizag", "RegionName": "Vizag", "StateName": "Andhra Pradesh"},
+                   {"RegionSlug": "", "RegionName": "Nowhere", "StateName": "Telangana "}], f, indent=2)
+    with open(f"{folder}/b/cities.json", "w", encoding="utf-8") as f:
+        json.dump({"cities": {"hyderabad": {"name": "Hyderabad"}, "vizag": {}}}, f)
+    from marquee.sources.files import read_city_catalogs
+
+    a = sorted(tuple(r) for r in read_city_catalogs(spark, f"{folder}/a", "A").collect())
+    assert a == [("", "Nowhere", "Telangana ", "A"), ("vizag", "Vizag", "Andhra Pradesh", "A")]
+    b = sorted(r["region_slug"] for r in read_city_catalogs(spark, f"{folder}/b", "B").collect())
+    assert b == ["hyderabad", "vizag"]

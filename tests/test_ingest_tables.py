@@ -222,3 +222,28 @@ def test_movie_show_log_merge(spark, folder, runs):
                  r["gross"], r["occupancy"], r["first_seen_at"], r["last_updated_at"], r["movie"])
                 for r in replay_log(runs, logged, "movie_feed", "District")]
     assert norm_rows(ingest.movie_show_log_merge(spark, folder).collect()) == norm_rows(expected)
+
+
+def test_sales_pace(spark, folder, runs, variant_rows):
+    series = {}
+    for run_id, rows in variant_rows.items():
+        if run_id not in runs:
+            continue
+        run = runs[run_id]
+        for r in rows:
+            key = (r["source"], table_mode(r, run), r["variant_key"], r["date_for"])
+            series.setdefault(key, []).append((run["as_of"], run_id, r["sold"], r["gross"]))
+    expected = []
+    for key, points in series.items():
+        points.sort()
+        prev = None
+        for at, _, sold, gross in points:
+            if prev is None:
+                expected.append((*key, at, sold, gross, None, None, None, None))
+            else:
+                hours = (at - prev[0]).total_seconds() / 3600
+                added = sold - prev[2]
+                expected.append((*key, at, sold, gross, prev[0], added, float(f"{gross - prev[3]:.2f}"),
+                                 float(f"{added / hours:.2f}") if hours > 0 else None))
+            prev = (at, None, sold, gross)
+    assert norm_rows(summaries.sales_pace(spark, folder).collect()) == norm_rows(expected)
