@@ -19,6 +19,7 @@ once and feed every table.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -226,18 +227,39 @@ def ingest_runs(
     variants, cities, chains = _summary_changes(staged)
     if {"current_daily", "current_advance", "history", "variants", "movies"} & tables:
         variants = variants.checkpoint(eager=True)
+    steps = []
     if "current_daily" in tables or "current_advance" in tables:
-        merge_current(wh, variants)
+        steps.append(lambda: merge_current(wh, variants))
     if "history" in tables:
-        merge_history(wh, variants)
+        steps.append(lambda: merge_history(wh, variants))
     if "city" in tables:
-        merge_city(wh, cities)
+        steps.append(lambda: merge_city(wh, cities))
     if "chain" in tables:
-        merge_chain(wh, chains)
+        steps.append(lambda: merge_chain(wh, chains))
     sources = [s for s, t in (("BMS", "show_log_bms"), ("District", "show_log_district")) if t in tables]
     if sources:
-        merge_show_logs(wh, staged, sources)
+        steps.append(lambda: merge_show_logs(wh, staged, sources))
     if "variants" in tables:
-        merge_variants(wh, variants)
+        steps.append(lambda: merge_variants(wh, variants))
     if "movies" in tables:
-        merge_movies(wh, variants, stored_movies)
+        steps.append(lambda: merge_movies(wh, variants, stored_movies))
+    run_concurrently(steps)
+
+
+def run_concurrently(steps: list) -> None:
+    """Run independent table merges as concurrent Spark jobs.
+
+    Each step reads checkpointed inputs and writes its own tables, so the
+    steps share nothing but the cluster; their small stages overlap instead
+    of queuing. The first failure is raised after all steps have ended.
+    """
+    if len(steps) <= 1:
+        for step in steps:
+            step()
+        return
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        errors = [f.exception() for f in futures]
+    for err in errors:
+        if err is not None:
+            raise err

@@ -104,7 +104,12 @@ def publish_refresh(spark: SparkSession, folder: str, run_id: str | None = None,
     run_id, as_of = _crawl(spark, folder, run_id)
     root = root or new_job_folder(spark, "venues")
     _, reg, found, diff, active = _refresh_inputs(spark, folder, run_id)
-    prunable = venues.prunable_venues(reg, diff, active, as_of)
+    # The registry-sized inputs feed three outputs; checkpoint them once so
+    # the crawl is parsed and the show rows are scanned only once.
+    reg, found = reg.checkpoint(eager=True), found.checkpoint(eager=True)
+    diff = venues.venue_diff(reg, found).checkpoint(eager=True)
+    active = venues.recently_active_venues(reg, diff, show_rows(spark, folder), as_of)
+    prunable = venues.prunable_venues(reg, diff, active, as_of).checkpoint(eager=True)
     refreshed = venues.refresh_registry(reg, found, prunable, as_of)
     export_registry(venues.registry_buckets(refreshed), f"{root}/registry")
     wh = Warehouse(spark, root)
