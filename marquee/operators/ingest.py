@@ -161,9 +161,13 @@ def merge_movies(wh: Warehouse, variants: DataFrame, stored_movies: DataFrame) -
     """
     by = ["run_id", "as_of", "feed_rank"]
     proposals = identity.movie_dimension(_run_variants(variants), by=by)
+    # Month of the run's India date: independent of the session time zone.
+    month = F.date_format(ist_date(F.col("as_of")), "yyyy-MM").alias("run_month")
     wh.merge("movie_proposals", _changes(proposals, "as_of", "feed_rank", "run_id")
-             .select("run_id", "slug", "as_of", "feed_rank", "canonical_name", "norm_key", "first_variant", FIRST, LAST),
-             ["run_id", "slug"], ["canonical_name", "norm_key", "first_variant"], keep=["as_of", "feed_rank"])
+             .select(month, "run_id", "slug", "as_of", "feed_rank", "canonical_name",
+                     "norm_key", "first_variant", FIRST, LAST),
+             ["run_month", "run_id", "slug"], ["canonical_name", "norm_key", "first_variant"],
+             keep=["as_of", "feed_rank"], partition_by=["run_month"])
     base = wh.read("movies_base")
     if base is None:
         wh.write("movies_base", stored_movies.select("slug", "canonical_name", "norm_key", "first_seen_at", "last_updated"),

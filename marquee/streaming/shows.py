@@ -1,7 +1,8 @@
 """Streaming ingest of landed show rows, one complete capture run at a time.
 
 Rows stream in as they land. Each micro-batch is first staged (written
-under its batch id, so a replayed batch overwrites itself). A run is
+under its batch id and partitioned by run, so a replayed batch overwrites
+itself and a run's rows are read by partition), with per-run counts. A run is
 ingested once the stream has seen data landed at or after the run's
 ``completed_at``, and always whole: all of its staged rows are read back and
 merged. Files that land after their run was ingested mark the run for
@@ -20,13 +21,18 @@ from marquee.operators.joins import sized_broadcast
 from marquee.sinks.warehouse import Warehouse
 
 STAGED = "landed_rows"
+COUNTS = "landed_counts"
 PROGRESS = "run_progress"
 
 
 def _pending_runs(wh: Warehouse, runs: DataFrame, finish: bool) -> DataFrame:
-    """Runs whose staged rows outnumber those already ingested, and that are complete."""
-    staged = wh.read(STAGED)
-    counts = staged.groupBy("run_id").agg(F.count(F.lit(1)).alias("staged_rows"))
+    """Complete runs whose staged rows outnumber those already ingested.
+
+    Reads only the per-batch, per-run counts, never the staged rows.
+    """
+    counts = wh.read(COUNTS).groupBy("run_id").agg(
+        F.sum("rows").alias("staged_rows"), F.max("last_landed_at").alias("last_landed_at")
+    )
     done = wh.read(PROGRESS)
     if done is not None:
         counts = counts.join(done.select("run_id", "ingested_rows"), "run_id", "left")
@@ -35,7 +41,7 @@ def _pending_runs(wh: Warehouse, runs: DataFrame, finish: bool) -> DataFrame:
     dirty = counts.where(F.col("ingested_rows").isNull() | (F.col("staged_rows") > F.col("ingested_rows")))
     ready = dirty.join(runs.select("run_id", "completed_at"), "run_id")
     if not finish:
-        clock = staged.agg(F.max("landed_at")).first()[0]
+        clock = counts.agg(F.max("last_landed_at")).first()[0]
         ready = ready.where(F.col("completed_at") <= F.lit(clock))
     return ready.select("run_id", "staged_rows")
 
@@ -44,7 +50,7 @@ def ingest_ready_runs(
     wh: Warehouse, runs: DataFrame, matches: DataFrame, stored_movies: DataFrame, finish: bool = False
 ) -> int:
     """Ingest every complete run with new staged rows; returns how many runs were ingested."""
-    if wh.read(STAGED) is None:
+    if wh.read(COUNTS) is None:
         return 0
     ready = _pending_runs(wh, runs, finish).checkpoint(eager=True)
     n = ready.count()
@@ -61,6 +67,18 @@ def ingest_ready_runs(
     return n
 
 
+def stage_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Stage one micro-batch under its batch id, partitioned by run, with its per-run counts.
+
+    A replayed batch id overwrites its own folders, so staging is idempotent.
+    """
+    batch.write.mode("overwrite").partitionBy("run_id").parquet(f"{wh.path(STAGED)}/batch={batch_id}")
+    counts = batch.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("landed_at").alias("last_landed_at")
+    )
+    counts.write.mode("overwrite").parquet(f"{wh.path(COUNTS)}/batch={batch_id}")
+
+
 def stream_show_rows(
     spark: SparkSession,
     source_dir: str,
@@ -82,7 +100,7 @@ def stream_show_rows(
     checkpoint = checkpoint or f"{wh.root}/_checkpoints/show_rows"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{wh.path(STAGED)}/batch={batch_id}")
+        stage_batch(wh, batch, batch_id)
         ingest_ready_runs(wh, runs, matches, stored_movies, finish=False)
 
     stream = (
