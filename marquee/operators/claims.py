@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.session import ship_package
+
 ORDER = ("as_of", "feed_rank", "run_id")
 
 EVENT_SCHEMA = T.StructType(
@@ -92,6 +94,7 @@ def settle_match_keys(proposals: DataFrame, stored: DataFrame) -> DataFrame:
     ``slug`` and ``norm_key``. Returns (slug, norm_key) for every slug that
     proposed in some run.
     """
+    ship_package(proposals.sparkSession)
     stored_keys = stored.select("slug", F.col("norm_key").alias("_stored_key"))
     by_slug = Window.partitionBy("slug").orderBy(*ORDER)
     seq = proposals.join(stored_keys, "slug", "left").withColumn(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import language_group, split_variant_key, title_match_key, title_slug
+from marquee.session import ship_package
 
 
 def variant_dimension(variant_keys: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -45,6 +46,7 @@ def movie_dimension(variants: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
     name, _, _ = split_variant_key(F.col("_largest"))
     named = per_slug.withColumn("canonical_name", name)
+    ship_package(variants.sparkSession)
     names = named.select("canonical_name").distinct()
     keys = names.withColumn("norm_key", F.nullif(title_match_key(F.col("canonical_name")), F.lit("")))
     # Names are never null here. The name list is only known after the

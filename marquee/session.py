@@ -9,13 +9,19 @@ a cluster would provide.
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "spark.marquee.warehouse"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Spark applications this package has been shipped to (see ship_package).
+_SHIPPED: set[str] = set()
+
 # Settings every job relies on: UTC session clock, adaptive execution with
 # partition coalescing and skew-join splitting.
 JOB_CONF = {
@@ -71,3 +77,21 @@ def warehouse_root(spark: SparkSession) -> str:
 def new_job_folder(spark: SparkSession, prefix: str) -> str:
     """A fresh folder name under the warehouse for one job's tables."""
     return f"{warehouse_root(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per Spark application.
+
+    Jobs that run Python in tasks (a pandas UDF, ``applyInPandas``) pickle
+    functions that refer to this package. The package is zipped on the
+    driver and added with ``addPyFile``, Spark's way of shipping Python
+    dependencies to every executor.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    folder = Path(tempfile.mkdtemp(prefix="marquee-package-"))
+    archive = shutil.make_archive(str(folder / "marquee"), "zip", root_dir=package.parent, base_dir=package.name)
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
