@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of query results with DuckDB reference SQL."""
+"""Order-insensitive comparison of query results with DuckDB expected SQL."""
 
 from __future__ import annotations
 
