@@ -24,8 +24,6 @@ from marquee.operators.joins import lookup_join
 
 SUMMARY_KEY = ("run_id", "source", "date_for", "variant_key")
 
-MEASURE_COLUMNS = ("shows", "gross", "sold", "total_seats", "venues", "fastfilling", "housefull", "occupancy")
-
 
 def _measure_aggs(with_cities: bool) -> list[Column]:
     aggs = [

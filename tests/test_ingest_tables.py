@@ -213,7 +213,7 @@ def test_movie_table_merge(spark, folder, runs, variant_rows):
 
 def test_movie_show_log_merge(spark, folder, runs):
     from marquee.operators import shows as show_ops
-    from marquee.sources.tables import movie_matches, show_rows
+    from marquee.sources.tables import movie_matches
 
     rows = show_ops.resolve_variant_keys(show_ops.show_log_rows(shows.deduped_rows(spark, folder)),
                                          movie_matches(spark, folder)).collect()

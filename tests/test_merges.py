@@ -10,7 +10,6 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from marquee.operators import merges
 from marquee.operators.claims import settle_match_keys
