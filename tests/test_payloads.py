@@ -148,3 +148,17 @@ def test_payload_stream_equals_landing(spark, folder, scratch):
                               checkpoint=f"{landing}-checkpoint")
     streamed = wh.rows(LANDED).select(*plans.LANDED_COLUMNS)
     assert rows_of(streamed) == rows_of(plans.venue_payload_landing(spark, folder))
+
+
+def test_payload_health(spark, folder):
+    counts = {}
+    tables = (("venue", "venue_payloads", lambda r: brute.venue_status(r["body"])),
+              ("movie", "movie_pages", lambda r: brute.movie_status(r["http_status"], r["body"])),
+              ("catalog", "catalog_payloads", lambda r: brute.catalog_status(r["http_status"], r["body"])))
+    for kind, table, status in tables:
+        for r in read_table(spark, folder, table).collect():
+            acc = counts.setdefault((kind, r["run_id"]), Counter())
+            acc[status(r)] += 1
+    expected = Counter((k, run, sum(c.values()), c["ok"], c["not_found"], c["http_error"], c["bad_body"])
+                       for (k, run), c in counts.items())
+    assert rows_of(plans.payload_health(spark, folder)) == expected
