@@ -113,7 +113,14 @@ def merge_chain(wh: Warehouse, chains: DataFrame) -> None:
 
 
 def log_rows(staged: DataFrame, source: str) -> DataFrame:
-    """Session-log records of one feed: the last copy per run, show date and session."""
+    """Session-log records of one feed: the last copy per run, show date and session.
+
+    Staged rows are already unique per run and screening, and the session
+    key joins the screening's fields with '|', so two rows of a run can share
+    a key only if one of those fields contains '|' (a key built from fields
+    without it has exactly three separators). Only such rows go through the
+    last-copy window; all others pass without a shuffle.
+    """
     rows = staged.where(F.col("source") == source).withColumns(
         {
             "show_date": F.col("date_for"),
@@ -121,7 +128,12 @@ def log_rows(staged: DataFrame, source: str) -> DataFrame:
             "occupancy": occupancy(F.col("sold"), F.col("total_seats")),
         }
     )
-    return shows.dedupe_last(rows, keys=("show_date", "session_key"), order=("file_name", "pos"))
+    has_bar = F.lit(False)
+    for c in shows.SCREENING_KEY:
+        has_bar = has_bar | F.col(c).contains("|")
+    plain = rows.where(~has_bar)
+    barred = shows.dedupe_last(rows.where(has_bar), keys=("show_date", "session_key"), order=("file_name", "pos"))
+    return plain.unionByName(barred)
 
 
 def merge_show_logs(wh: Warehouse, staged: DataFrame, sources: Iterable[str]) -> None:

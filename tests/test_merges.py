@@ -11,6 +11,8 @@ from collections import defaultdict
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from marquee.operators import merges
 from marquee.operators.claims import settle_match_keys
 
@@ -121,3 +123,20 @@ def test_claims_equal_run_by_run_brute_force(spark, seed):
     assert got == {s: expected[s] for s in proposed}
     held = [k for s, k in expected.items() if k is not None]
     assert len(held) == len(set(held))
+
+
+def test_log_rows_resolve_separator_collisions(spark):
+    from marquee.operators.ingest import log_rows
+
+    # Made-up staged rows: the first two build the same session key 'A|B|x|s|a'.
+    rows = [
+        ("r1", "BMS", dt.date(2026, 11, 5), "A|B", "x", "s", "a", 5, 10, "f1", 0),
+        ("r1", "BMS", dt.date(2026, 11, 5), "A", "B|x", "s", "a", 7, 10, "f1", 1),
+        ("r1", "BMS", dt.date(2026, 11, 5), "C", "y", "s", "a", 1, 10, "f1", 2),
+        ("r2", "BMS", dt.date(2026, 11, 5), "A|B", "x", "s", "a", 9, 10, "f1", 0),
+    ]
+    df = spark.createDataFrame(rows, "run_id string, source string, date_for date, venue string, time string, "
+                                     "session_id string, audi string, sold long, total_seats long, file_name string, "
+                                     "pos int").withColumn("landed_at", F.current_timestamp())
+    got = sorted((r["run_id"], r["session_key"], r["sold"]) for r in log_rows(df, "BMS").collect())
+    assert got == [("r1", "A|B|x|s|a", 7), ("r1", "C|y|s|a", 1), ("r2", "A|B|x|s|a", 9)]
