@@ -79,16 +79,26 @@ def dominant_state(prepared: DataFrame, key: Sequence[str] = SUMMARY_KEY) -> Dat
     return best.withColumn("region", state_region(F.col("state")))
 
 
-def city_summary(prepared: DataFrame, key: Sequence[str] = SUMMARY_KEY) -> DataFrame:
-    """Common measures per variant and city name, with dominant state and region."""
-    measures = _finish(prepared.groupBy(*key, "city").agg(*_measure_aggs(with_cities=False)))
+def city_summary(prepared: DataFrame, key: Sequence[str] = SUMMARY_KEY, first_seen: bool = False) -> DataFrame:
+    """Common measures per variant and city name, with dominant state and region.
+
+    With ``first_seen`` the rows also carry ``_first``, the city's earliest
+    row in export order, for ordering breakdown lists.
+    """
+    aggs = _measure_aggs(with_cities=False)
+    if first_seen:
+        aggs.append(_first_seen(*FIRST_SEEN_ORDER).alias("_first"))
+    measures = _finish(prepared.groupBy(*key, "city").agg(*aggs))
     return measures.join(dominant_state(prepared, key), [*key, "city"], "left")
 
 
-def chain_summary(prepared: DataFrame, key: Sequence[str] = SUMMARY_KEY) -> DataFrame:
+def chain_summary(prepared: DataFrame, key: Sequence[str] = SUMMARY_KEY, first_seen: bool = False) -> DataFrame:
     """Common measures per variant and raw chain text, PIC flag and
     block-adjusted sold and gross (occupancy stays unadjusted)."""
-    measures = _finish(prepared.groupBy(*key, "chain").agg(*_measure_aggs(with_cities=False)))
+    aggs = _measure_aggs(with_cities=False)
+    if first_seen:
+        aggs.append(_first_seen(*FIRST_SEEN_ORDER).alias("_first"))
+    measures = _finish(prepared.groupBy(*key, "chain").agg(*aggs))
     family = chain_family(F.col("chain"))
     sold_adj, gross_adj = block_adjustment(
         block_rate(family), F.col("sold"), from_money_units(F.col("gross_units")), F.col("total_seats")
@@ -102,12 +112,8 @@ def nested_summary(prepared: DataFrame, key: Sequence[str] = SUMMARY_KEY) -> Dat
     The lists hold one entry per city or chain of the variant, a bounded
     dimension, and are built after aggregation.
     """
-    cities = city_summary(prepared, key).join(
-        prepared.groupBy(*key, "city").agg(_first_seen(*FIRST_SEEN_ORDER).alias("_first")), [*key, "city"]
-    )
-    chains = chain_summary(prepared, key).join(
-        prepared.groupBy(*key, "chain").agg(_first_seen(*FIRST_SEEN_ORDER).alias("_first")), [*key, "chain"]
-    )
+    cities = city_summary(prepared, key, first_seen=True)
+    chains = chain_summary(prepared, key, first_seen=True)
     city_entry = F.struct(
         "_first", "city", "state", "region", "venues", "shows", "gross", "sold", "total_seats",
         "fastfilling", "housefull", "occupancy",
