@@ -58,8 +58,10 @@ def test_registry_files_round_trip(spark, data_root, scratch, name):
     export_registry(venues.registry_buckets(registry), out)
     back = read_registry_files(spark, out)
     assert Counter(map(tuple, back.collect())) == Counter(map(tuple, registry.collect()))
-    lines = spark.read.text(out).select(F.size(F.json_object_keys("value")).alias("n"))
-    assert lines.where("n != 1").count() == 0
+    objects = spark.read.text(out).select("bucket", F.json_object_keys("value").alias("codes")).collect()
+    assert len(objects) == len({r["bucket"] for r in objects})
+    for r in objects:
+        assert r["codes"] == sorted(r["codes"])
 
 
 def test_ingest_flags_exclude_each_other(spark, sf0001):
