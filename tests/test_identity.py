@@ -137,3 +137,19 @@ def test_combine_and_export(spark, sf001, scratch):
     assert {(r["mode"], r["date_code"]): r["rows"] for r in written.collect()} == dict(expected)
     text = open(next(__import__("glob").iglob(f"{scratch}/export/**/*.json", recursive=True)), encoding="utf-8").read()
     assert "\\u" not in text
+
+
+def test_nested_lists_are_in_first_seen_order(spark, sf001):
+    first = {}
+    for r in summaries.prepared(spark, sf001).collect():
+        key = (r["run_id"], r["source"], r["date_for"], r["variant_key"])
+        seen = (r["movie"], r["city"], r["venue"], r["time"], r["file_name"], r["pos"])
+        for kind in ("city", "chain"):
+            k = (key, kind, r[kind])
+            first[k] = min(first.get(k, seen), seen)
+    for r in summaries.nested_summary(spark, sf001).collect():
+        key = (r["run_id"], r["source"], r["date_for"], r["variant_key"])
+        cities = [d["city"] for d in r["details"]]
+        chains = [c["chain"] for c in r["chain_details"]]
+        assert cities == sorted(cities, key=lambda c: first[(key, "city", c)])
+        assert chains == sorted(chains, key=lambda c: first[(key, "chain", c)])

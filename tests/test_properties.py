@@ -50,3 +50,15 @@ def test_only_the_matching_key_runs_python(spark, sf001):
         plan = _plan(df)
         assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
     assert "ArrowEvalPython" in _plan(identity.title_match_key(spark, sf001))
+
+
+def test_filters_reach_the_scan_and_columns_are_pruned(spark, sf001):
+    from marquee.plans import shows
+
+    plan = _plan(shows.minutes_to_show(spark, sf001))
+    assert "PushedFilters: [IsNotNull(source), IsNotNull(mode), EqualTo(source,BMS), EqualTo(mode,daily)]" in plan
+    summary = _plan(summaries.variant_summary(spark, sf001))
+    scans = [line for line in summary.splitlines() if "ReadSchema" in line and "run_id" in line]
+    assert scans
+    for unused in ("address", "venue_code", "captured_at", "client_id", "runtime_minutes", "district_venue_id"):
+        assert all(unused not in line for line in scans), unused
