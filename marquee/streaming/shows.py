@@ -1,8 +1,9 @@
 """Streaming ingest of landed show rows, one complete capture run at a time.
 
 Rows stream in as they land. Each micro-batch is first staged (written
-under its batch id and partitioned by run, so a replayed batch overwrites
-itself and a run's rows are read by partition), with per-run counts. A run is
+under its batch id in folders by run date, so a replayed batch overwrites
+itself and a run's rows are read from its date's folders), with per-run
+counts. A run is
 ingested once the stream has seen data landed at or after the run's
 ``completed_at``, and always whole: all of its staged rows are read back and
 merged. Files that land after their run was ingested mark the run for
@@ -16,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.clock import ist_date
 from marquee.operators.ingest import ALL_TABLES, ingest_runs
-from marquee.operators.joins import sized_broadcast
+from marquee.operators.joins import lookup_join, sized_broadcast
 from marquee.sinks.warehouse import Warehouse
 
 STAGED = "landed_rows"
@@ -57,7 +59,11 @@ def ingest_ready_runs(
     if n == 0:
         return 0
     ready_ids = sized_broadcast(ready.select("run_id"))
-    rows = wh.read(STAGED).drop("batch").join(ready_ids, "run_id", "left_semi")
+    # Staged rows sit in folders by run date; the broadcast (run date, run)
+    # pairs prune the scan to the dates of the ready runs.
+    ready_keys = sized_broadcast(run_days(runs).join(ready.select("run_id"), "run_id").select("run_day", "run_id"))
+    staged = wh.read(STAGED).withColumn("run_day", F.col("run_day").cast("date"))
+    rows = staged.join(ready_keys, ["run_day", "run_id"], "left_semi").drop("batch", "run_day")
     ingest_runs(wh, rows, runs.join(ready_ids, "run_id", "left_semi"), matches, stored_movies, ALL_TABLES)
     progress = ready.select("run_id", F.col("staged_rows").alias("ingested_rows"))
     done = wh.read(PROGRESS)
@@ -67,12 +73,20 @@ def ingest_ready_runs(
     return n
 
 
-def stage_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Stage one micro-batch under its batch id, partitioned by run, with its per-run counts.
+def run_days(runs: DataFrame) -> DataFrame:
+    """Each run's India calendar date, the folder its staged rows go to."""
+    return runs.select("run_id", ist_date(F.col("as_of")).alias("run_day"))
+
+
+def stage_batch(wh: Warehouse, batch: DataFrame, batch_id: int, runs: DataFrame) -> None:
+    """Stage one micro-batch under its batch id, in folders by run date, with its per-run counts.
 
     A replayed batch id overwrites its own folders, so staging is idempotent.
+    Rows of runs unknown to ``runs`` are kept under a null date; they are
+    never ingested, as in a batch replay.
     """
-    batch.write.mode("overwrite").partitionBy("run_id").parquet(f"{wh.path(STAGED)}/batch={batch_id}")
+    dated = lookup_join(batch, run_days(runs), ["run_id"])
+    dated.write.mode("overwrite").partitionBy("run_day").parquet(f"{wh.path(STAGED)}/batch={batch_id}")
     counts = batch.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("rows"), F.max("landed_at").alias("last_landed_at")
     )
@@ -100,7 +114,7 @@ def stream_show_rows(
     checkpoint = checkpoint or f"{wh.root}/_checkpoints/show_rows"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stage_batch(wh, batch, batch_id)
+        stage_batch(wh, batch, batch_id, runs)
         ingest_ready_runs(wh, runs, matches, stored_movies, finish=False)
 
     stream = (
