@@ -239,9 +239,19 @@ def ingest_runs(
         tables &= logs
     if aggregates_only:
         tables -= logs
-    staged = stage_rows(rows, runs, matches).checkpoint(eager=True)
+    # An intermediate read by two or more outputs is checkpointed once; one
+    # read by a single output is left lazy.
+    current = bool({"current_daily", "current_advance"} & tables)
+    wants_variants = current or bool({"history", "variants", "movies"} & tables)
+    # The city breakdown reads the staged rows twice (measures and dominant
+    # state, with different columns, so no shuffle is shared between them).
+    staged_readers = wants_variants + 2 * ("city" in tables) + ("chain" in tables) + len(logs & tables)
+    variant_readers = 2 * current + len({"history", "variants", "movies"} & tables)
+    staged = stage_rows(rows, runs, matches)
+    if staged_readers > 1:
+        staged = staged.checkpoint(eager=True)
     variants, cities, chains = _summary_changes(staged)
-    if {"current_daily", "current_advance", "history", "variants", "movies"} & tables:
+    if variant_readers > 1:
         variants = variants.checkpoint(eager=True)
     steps = []
     if "current_daily" in tables or "current_advance" in tables:
