@@ -58,9 +58,10 @@ def compose_variant_key(title: Column, fmt: Column, language: Column) -> Column:
 def fallback_variant_key(movie: Column, language: Column) -> Column:
     """Stand-in key ``Title [District | language]``; a blank language reads ``Unknown``.
 
-    The title is not trimmed; a null or empty title reads ``Unknown``.
+    The title is used as given (not trimmed; an empty title stays empty);
+    a null title reads ``Unknown``.
     """
-    title = F.when(movie.isNull() | (movie == ""), F.lit("Unknown")).otherwise(movie)
+    title = F.coalesce(movie, F.lit("Unknown"))
     lang = utrim(F.coalesce(language, F.lit("")))
     lang = F.when(lang == "", F.lit("Unknown")).otherwise(lang)
     return F.concat(title, F.lit(f" [{FALLBACK_FORMAT} | "), lang, F.lit("]"))

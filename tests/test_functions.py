@@ -114,6 +114,8 @@ def test_compose_and_fallback_keys(spark):
     fb = [r[0] for r in df.select(text.fallback_variant_key(F.col("t"), F.col("l"))).collect()]
     assert fb == ["Alpha [District | Hindi]", "Beta [District | Unknown]", "Unknown [District | Unknown]",
                   "Gamma  [District | Tamil]"]
+    empty = spark.createDataFrame([("", " Hindi ")], "t string, l string")
+    assert empty.select(text.fallback_variant_key(F.col("t"), F.col("l"))).first()[0] == " [District | Hindi]"
 
 
 @pytest.mark.parametrize(
