@@ -52,14 +52,31 @@ def grams(text: np.ndarray, size: int) -> np.ndarray:
                 found = run
             else:
                 n = len(run) - done
-                found = _mixed(found[:n] * _ODD[level + 20] + run[done:])
+                found = found[:n] * _ODD[level + 20] + run[done:]
             done += width
         if done == size:
-            return found
-        run = _mixed(run[:-width] * _ODD[level] + run[width:])
+            return _mixed(found)
+        run = run[:-width] * _ODD[level] + run[width:]
         width, level = 2 * width, level + 1
 
 
+def grams_at(rows: np.ndarray, start: int, size: int) -> np.ndarray:
+    """Hash of the ``size`` bytes from column ``start`` of every row."""
+    found = np.zeros(len(rows), np.uint64)
+    for column in range(start, start + size):
+        found = found * _ODD[0] + _BYTES[rows[:, column]]
+    return _mixed(found)
+
+
+def repeated(values: np.ndarray) -> np.ndarray:
+    """Which values occur more than once."""
+    order = np.argsort(values)
+    same = values[order][1:] == values[order][:-1]
+    found = np.zeros(len(order), bool)
+    found[order[1:][same]] = found[order[:-1][same]] = True
+    return found
+
+
 def equal_rows(digits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows that equal another row in every column, in group order, and where each group starts.
 
@@ -135,18 +152,10 @@ class Block:
             found[at:at + 20_000, :len(columns)] = np.where(reached, self.text.take(places, mode="clip"), 0)
         return found
 
-    def repeated_here(self) -> np.ndarray:
-        """Which entries have a digit that occurs more than once in the block."""
-        order = np.argsort(self.digit)
-        same = self.digit[order][1:] == self.digit[order][:-1]
-        found = np.zeros(len(order), bool)
-        found[order[1:][same]] = found[order[:-1][same]] = True
-        return found
-
     def stand_ins(self) -> np.ndarray:
         """For each entry the first one of the block with the same passage; entries follow document order."""
         first = np.arange(len(self.at))
-        rows = np.flatnonzero(self.repeated_here())
+        rows = np.flatnonzero(repeated(self.digit))
         if len(rows):
             extent = (self.low[rows] * SPREAD + self.high[rows]).astype(np.uint64)
             same, starts = equal_rows(np.column_stack([self.digit[rows], extent, self.passages(rows).view(np.uint64)]))
@@ -191,9 +200,9 @@ def _send_digits(length: int, buckets: int) -> Callable[[tuple, pa.Table], pa.Ta
 def _shared_digits(key: tuple, sent: pa.Table) -> pa.Table:
     """First pass: digits of a bucket that more than one block holds, told to those blocks."""
     digits = [np.frombuffer(d, np.uint32) for d in sent["digits"].to_pylist()]
-    ordered = np.sort(np.concatenate(digits))
-    shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    told = [d[np.isin(d, shared)] for d in digits]
+    every = np.concatenate(digits)
+    shared = np.split(repeated(every), np.cumsum([len(d) for d in digits])[:-1])
+    told = [d[s] for d, s in zip(digits, shared, strict=True)]
     return _rows(SENT, [(key[0].as_py(), b, d) for b, d in zip(sent["block"].to_pylist(), told, strict=True) if len(d)])
 
 
@@ -202,7 +211,7 @@ def _send_passages(length: int, buckets: int) -> Callable[[tuple, pa.Table, pa.T
         if not docs.num_rows:
             return _rows(ENTRIES, [])
         block = Block(docs, length)
-        alive = block.repeated_here()
+        alive = repeated(block.digit)
         told = dict(zip(shared["bucket"].to_pylist(), shared["digits"].to_pylist(), strict=True))
         for bucket, part in _by_bucket(block.digit, buckets):
             if bucket in told:
@@ -223,7 +232,12 @@ def _send_passages(length: int, buckets: int) -> Callable[[tuple, pa.Table, pa.T
 
 def _match_passages(length: int) -> Callable[[pa.Table], pa.Table]:
     def match(entries: pa.Table) -> pa.Table:
-        """Later passes: order a bucket's windows by all their bytes; mark those that a smaller document holds."""
+        """Later passes: order a bucket's windows by all their bytes; mark those that a smaller document holds.
+
+        Inside a long repeat whole passages are equal. Those are settled
+        first, and only one of them goes on to the passes over windows, if
+        its gram still occurs elsewhere.
+        """
         joined = {
             name: np.frombuffer(b"".join(entries[name].to_pylist()), kind)
             for name, kind in (("rows", np.int32), ("docs", np.int64), ("low", np.uint8), ("high", np.uint8), ("texts", np.uint8))
@@ -231,8 +245,16 @@ def _match_passages(length: int) -> Callable[[pa.Table], pa.Table]:
         sizes = [len(r) // 4 for r in entries["rows"].to_pylist()]
         docs, texts = joined["docs"], joined["texts"].reshape(len(joined["docs"]), -1)
         bits = np.zeros(len(docs), np.uint64)
+        extent = (joined["low"].astype(np.uint64) * np.uint64(SPREAD) + joined["high"])[:, None]
+        same, starts = equal_rows(np.hstack([extent, texts.view(np.uint64)]))
+        open_ = np.ones(len(docs), bool)
+        if len(same):
+            later = same[docs[same] > np.repeat(np.minimum.reduceat(docs[same], starts), np.diff(np.r_[starts, len(same)]))]
+            bits[later], open_[later] = np.uint64(2**64 - 1), False
+        left = np.flatnonzero(open_)
+        left = left[repeated(grams_at(texts[left], SPREAD - 1, length - SPREAD + 1))]
         for place in range(SPREAD):
-            own = np.flatnonzero((joined["low"] <= place) & (place <= joined["high"]))
+            own = left[(joined["low"][left] <= place) & (place <= joined["high"][left])]
             windows = np.zeros((len(own), -(-length // 8) * 8), np.uint8)
             windows[:, :length] = texts[own, SPREAD - 1 - place:SPREAD - 1 - place + length]
             same, starts = equal_rows(windows.view(np.uint64))
