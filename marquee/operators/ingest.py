@@ -210,9 +210,7 @@ def _movies_rows(base: DataFrame, proposed: DataFrame) -> DataFrame:
         F.when(in_base, F.col("_b_name")).otherwise(F.col("_name")).alias("canonical_name"),
         F.when(proposed_any, F.col("norm_key")).otherwise(F.col("_b_key")).alias("norm_key"),
         F.when(in_base, F.col("_b_first")).otherwise(F.col("_first")).alias("first_seen_at"),
-        F.when(proposed_any & in_base, F.greatest("_b_last", "_last"))
-        .when(proposed_any, F.col("_last"))
-        .otherwise(F.col("_b_last")).alias("last_updated"),
+        F.when(proposed_any, F.col("_last")).otherwise(F.col("_b_last")).alias("last_updated"),
     )
 
 

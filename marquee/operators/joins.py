@@ -1,9 +1,8 @@
 """Joins of large fact tables to dimension tables.
 
-A dimension is broadcast only after its row count has been checked against
-a bound, so a dimension that grows with the data falls back to a shuffle
-join (where adaptive execution can still split skewed keys) instead of
-overflowing executor memory.
+One plan serves all sizes: the optimizer and adaptive execution choose
+between a broadcast and a shuffle from measured bytes, and split partitions
+that a frequent (or null) key makes too large.
 """
 
 from __future__ import annotations
@@ -11,40 +10,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Dimensions up to this many rows are broadcast; larger ones are shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
-BROADCAST_ROW_LIMIT_CONF = "spark.marquee.broadcastRowLimit"
-
-
-def broadcast_limit(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(BROADCAST_ROW_LIMIT_CONF, str(BROADCAST_ROW_LIMIT)))
-
-
-def sized_broadcast(dim: DataFrame) -> DataFrame:
-    """``broadcast(dim)`` when its counted rows are within the limit, else ``dim``."""
-    if dim.count() <= broadcast_limit(dim):
-        return F.broadcast(dim)
-    return dim
 
 
 def lookup_join(facts: DataFrame, dim: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``facts`` to a dimension whose keys are unique.
-
-    A dimension within the row limit is broadcast. A larger one is shuffled;
-    then fact rows with a null key, which can never match, bypass the join
-    instead of piling into one shuffle partition.
-    """
-    keys = list(keys)
-    if dim.count() <= broadcast_limit(dim):
-        return facts.join(F.broadcast(dim), keys, how)
-    has_key = F.lit(True)
-    for k in keys:
-        has_key = has_key & F.col(k).isNotNull()
-    joined = facts.where(has_key).join(dim, keys, how)
-    if how not in ("left", "left_outer", "leftouter"):
-        return joined
-    extra = [c for c in dim.columns if c not in keys]
-    filled = facts.where(~has_key).withColumns({c: F.lit(None).cast(dim.schema[c].dataType) for c in extra})
-    return joined.unionByName(filled.select(*joined.columns))
+    """Join ``facts`` to a dimension whose keys are unique."""
+    return facts.join(dim, list(keys), how)

@@ -29,6 +29,8 @@ LAST = "_last_order"
 # overwrites the updated ones.
 STORED_TIE = 0
 CHANGE_TIE = 1
+# First values of a stored row whose own run may be merged again: the run's new rows come first.
+RESTORED_TIE = 2
 
 
 def order_struct(*cols: str | Column, tie: int) -> Column:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from marquee.functions.clock import date_code_to_date
 from marquee.functions.text import utrim
-from marquee.operators.joins import sized_broadcast
 from marquee.operators.ranking import rank_within
 from marquee.operators.shows import keep_one
 
@@ -112,7 +111,7 @@ def recently_active_venues(
     # The names (registry-sized) are broadcast to the fact rows; the distinct
     # names that remain are aggregated map-side, so a busy venue never piles
     # its rows into one task.
-    return recent.join(sized_broadcast(names), "venue_name", "left_semi").distinct()
+    return recent.join(names, "venue_name", "left_semi").distinct()
 
 
 def prunable_venues(

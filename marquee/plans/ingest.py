@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import ingest, merges, shows
-from marquee.operators.joins import sized_broadcast
 from marquee.session import new_job_folder
 from marquee.sinks.warehouse import Warehouse
 from marquee.sources.tables import capture_runs, movie_matches, read_table, show_rows
@@ -37,7 +36,7 @@ def replay(
     if run_filter is not None:
         runs = runs.where(run_filter)
     wh = warehouse or Warehouse(spark, new_job_folder(spark, "ingest"))
-    rows = show_rows(spark, folder).join(sized_broadcast(runs.select("run_id")), "run_id", "left_semi")
+    rows = show_rows(spark, folder).join(runs.select("run_id"), "run_id", "left_semi")
     ingest.ingest_runs(wh, rows, runs, movie_matches(spark, folder), read_table(spark, folder, "stored_movies"), tables)
     return wh
 

@@ -18,8 +18,8 @@ def show_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, new_job_folder(spark, "stream"))
     schema = spark.read.parquet(table_path(folder, "show_rows")).schema
     stream_show_rows(
-        spark, folder, schema, wh, capture_runs(spark, folder), movie_matches(spark, folder),
-        read_table(spark, folder, "stored_movies"), file_glob="show_rows.parquet",
+        spark, table_path(folder, "show_rows"), schema, wh, capture_runs(spark, folder), movie_matches(spark, folder),
+        read_table(spark, folder, "stored_movies"),
     )
     return wh.rows("current_daily").where(F.col("source") == "BMS").select(*CURRENT_COLUMNS)
 
@@ -29,7 +29,7 @@ def venue_payload_stream(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, new_job_folder(spark, "stream"))
     schema = spark.read.parquet(table_path(folder, "venue_payloads")).schema
     stream_venue_payloads(
-        spark, folder, schema, wh, read_table(spark, folder, "registry_records"), file_glob="venue_payloads.parquet"
+        spark, table_path(folder, "venue_payloads"), schema, wh, read_table(spark, folder, "registry_records")
     )
     return wh.rows(LANDED).select(
         "payload_id", "movie", "venue", "chain", "city", "state", "time", "audi", "session_id",

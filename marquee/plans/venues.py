@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import venues
-from marquee.operators.joins import sized_broadcast
 from marquee.session import new_job_folder
 from marquee.sinks.files import export_registry
 from marquee.sinks.warehouse import Warehouse
@@ -39,7 +38,7 @@ def discovered(spark: SparkSession, folder: str, run_id: str, cities: DataFrame
     crawl = read_table(spark, folder, "catalog_payloads").where(F.col("run_id") == run_id)
     if cities is not None:
         slugs = cities.select(F.col("region_slug").alias("city_slug")).distinct()
-        crawl = crawl.join(sized_broadcast(slugs), "city_slug", "left_semi")
+        crawl = crawl.join(slugs, "city_slug", "left_semi")
     entries = payloads.catalog_entries(payloads.parse_catalog_payloads(crawl))
     return venues.catalog_venues(entries, read_table(spark, folder, "city_catalog"))
 

@@ -5,6 +5,10 @@ them, cuts the lineage with a reliable checkpoint (in the session's shared
 checkpoint folder) and overwrites only those partitions. Because the write
 reads the checkpoint and not the table, a table is never overwritten by a
 plan that is still reading it.
+
+A table without partitions is replaced as a whole: each write makes a new
+version folder, and readers take the newest one that is complete. A write
+that fails leaves the version before it in place.
 """
 
 from __future__ import annotations
@@ -14,31 +18,44 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from marquee.operators.joins import sized_broadcast
-from marquee.operators.merges import FIRST, LAST, keyed_merge
+from marquee.operators.merges import FIRST, LAST, RESTORED_TIE, STORED_TIE, keyed_merge
 from marquee.session import ensure_checkpoint_dir
 
 
+VERSION = "version-"
+
+
 class Warehouse:
     """Named Parquet tables under ``root`` (a shared folder on a cluster)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schemas: dict[str, StructType] = {}
         ensure_checkpoint_dir(spark)
 
+    def _versions(self, table: str) -> list[str]:
+        """Folders of the complete versions of an unpartitioned table, oldest first."""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(table)}/{VERSION}*/_SUCCESS")
+        files = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return sorted(found.getPath().getParent().toString() for found in files.globStatus(pattern) or [])
+
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
     def read(self, table: str) -> DataFrame | None:
         """The stored table, or None when it has never been written."""
         try:
-            return self.spark.read.parquet(self.path(table))
+            return self.spark.read.parquet(*(self._versions(table)[-1:] or [self.path(table)]))
         except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
+            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
+        # A partitioned table that has only been written without rows has no files to take a schema from.
+        if table in self._schemas:
+            return self.spark.createDataFrame([], self._schemas[table])
+        return None
 
     def write(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), reads_table: bool = True
@@ -46,15 +63,18 @@ class Warehouse:
         """Replace the partitions present in ``rows`` (the whole table when unpartitioned).
 
         When ``rows`` is computed from the table itself (``reads_table``), it is
-        first checkpointed so the overwrite never deletes its own input.
+        first checkpointed so the overwrite never deletes its own input; a new
+        version of an unpartitioned table has no such need.
         """
+        self._schemas[table] = rows.schema
+        if not partition_by:
+            done = self._versions(table)
+            number = int(done[-1].rpartition(VERSION)[2]) + 1 if done else 1
+            rows.write.mode("overwrite").parquet(f"{self.path(table)}/{VERSION}{number:010d}")
+            return
         cut = rows.checkpoint(eager=True) if reads_table else rows
-        writer = cut.write.mode("overwrite")
-        if partition_by:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-        else:
-            writer = writer.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(table))
+        writer = cut.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partition_by).parquet(self.path(table))
 
     def merge(
         self,
@@ -75,7 +95,11 @@ class Warehouse:
                 stored = stored.withColumn(c, F.col(c).cast(changes.schema[c].dataType))
             if partition_by:
                 touched = changes.select(*partition_by).distinct()
-                stored = stored.join(sized_broadcast(touched), list(partition_by), "left_semi")
+                stored = stored.join(touched, list(partition_by), "left_semi")
+            # A run that is ingested again has the order it had before; what it says now wins.
+            stored = stored.withColumns({
+                FIRST: F.col(FIRST).withField("tie", F.lit(RESTORED_TIE)), LAST: F.col(LAST).withField("tie", F.lit(STORED_TIE)),
+            })
         merged = keyed_merge(stored, changes, keys, update, keep)
         cols = [c for c in changes.columns if c not in (FIRST, LAST)] + [FIRST, LAST]
         self.write(table, merged.select(*cols), partition_by, reads_table=stored is not None)

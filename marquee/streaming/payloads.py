@@ -10,6 +10,9 @@ merged into a quarantine table with their status.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,14 +46,14 @@ def land_batch(wh: Warehouse, parsed: DataFrame, registry: DataFrame) -> None:
 
 def stream_venue_payloads(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     schema,
     wh: Warehouse,
     registry: DataFrame,
-    file_glob: str = "*.parquet",
+    source_options: Mapping[str, str] = MappingProxyType({}),
     checkpoint: str | None = None,
 ) -> None:
-    """Land every payload file in ``source_dir`` (``trigger(availableNow=True)``)."""
+    """Land every payload of the table at ``source``, a file or a folder of part files (``trigger(availableNow=True)``)."""
     checkpoint = checkpoint or f"{wh.root}/_checkpoints/venue_payloads"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -62,12 +65,7 @@ def stream_venue_payloads(
         finally:
             parsed.unpersist()
 
-    stream = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(source_dir)
-    )
+    stream = spark.readStream.schema(schema).options(**source_options).parquet(source)
     query = (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)

@@ -14,12 +14,15 @@ tables equal a batch replay of all runs. When the input is finished
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.clock import ist_date
 from marquee.operators.ingest import ALL_TABLES, ingest_runs
-from marquee.operators.joins import lookup_join, sized_broadcast
+from marquee.operators.joins import lookup_join
 from marquee.sinks.warehouse import Warehouse
 
 STAGED = "landed_rows"
@@ -58,10 +61,10 @@ def ingest_ready_runs(
     n = ready.count()
     if n == 0:
         return 0
-    ready_ids = sized_broadcast(ready.select("run_id"))
+    ready_ids = ready.select("run_id")
     # Staged rows sit in folders by run date; the broadcast (run date, run)
     # pairs prune the scan to the dates of the ready runs.
-    ready_keys = sized_broadcast(run_days(runs).join(ready.select("run_id"), "run_id").select("run_day", "run_id"))
+    ready_keys = run_days(runs).join(ready.select("run_id"), "run_id").select("run_day", "run_id")
     staged = wh.read(STAGED).withColumn("run_day", F.col("run_day").cast("date"))
     rows = staged.join(ready_keys, ["run_day", "run_id"], "left_semi").drop("batch", "run_day")
     ingest_runs(wh, rows, runs.join(ready_ids, "run_id", "left_semi"), matches, stored_movies, ALL_TABLES)
@@ -95,18 +98,20 @@ def stage_batch(wh: Warehouse, batch: DataFrame, batch_id: int, runs: DataFrame)
 
 def stream_show_rows(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     schema,
     wh: Warehouse,
     runs: DataFrame,
     matches: DataFrame,
     stored_movies: DataFrame,
-    file_glob: str = "*.parquet",
+    source_options: Mapping[str, str] = MappingProxyType({}),
     checkpoint: str | None = None,
     finish: bool = True,
 ) -> None:
-    """Run the stream over the landed files in ``source_dir`` until they are consumed.
+    """Run the stream over the landed table at ``source``, a file or a folder of part files, until it is consumed.
 
+    A batch takes all files that have landed; ``source_options`` (such as
+    maxFilesPerTrigger or maxBytesPerTrigger) can make batches smaller.
     Uses ``trigger(availableNow=True)``; the checkpoint (default: inside the
     warehouse) lets a restarted stream resume without losing or repeating a
     batch.
@@ -117,12 +122,7 @@ def stream_show_rows(
         stage_batch(wh, batch, batch_id, runs)
         ingest_ready_runs(wh, runs, matches, stored_movies, finish=False)
 
-    stream = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(source_dir)
-    )
+    stream = spark.readStream.schema(schema).options(**source_options).parquet(source)
     query = (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)

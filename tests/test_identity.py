@@ -24,7 +24,7 @@ def test_split_slug_match_key_and_language(spark, odd):
     assert norm(identity.split_variant_key(spark, odd).collect()) == norm((k, *brute.split_key(k)) for k in keys)
     names = {brute.split_key(k)[0] for k in keys}
     assert norm(identity.title_slug(spark, odd).collect()) == norm((n, brute.slugify(n)) for n in names)
-    assert norm(identity.title_match_key(spark, odd).collect()) == norm((n, brute.match_key(n)) for n in names)
+    assert norm(identity.title_match_key(spark, odd).collect()) == norm(brute.match_keys(spark, names).items())
     languages = {brute.split_key(k)[2] for k in keys} | {
         r["language"] for r in read_table(spark, odd, "show_rows").collect() if r["language"] is not None}
     assert norm(identity.language_group(spark, odd).collect()) == norm((x, brute.language_group(x)) for x in languages)
@@ -42,9 +42,10 @@ def test_dimensions_and_claims(spark, sf001):
     for k, d in dims.items():
         by_slug.setdefault(d[1], []).append(k)
     movies = {}
+    match_keys = brute.match_keys(spark, (brute.split_key(k)[0] for k in keys))
     for slug, ks in by_slug.items():
         name = brute.split_key(max(ks))[0]
-        movies[slug] = (slug, name, brute.match_key(name) or None, len(ks), min(ks))
+        movies[slug] = (slug, name, match_keys[name] or None, len(ks), min(ks))
     assert norm(identity.movie_dimension(spark, sf001).collect()) == norm(m[:4] for m in movies.values())
 
     owners = {r["norm_key"]: r["slug"] for r in read_table(spark, sf001, "stored_movies").collect() if r["norm_key"]}

@@ -177,6 +177,7 @@ def test_variant_table_merge(spark, folder, runs, variant_rows):
 def test_movie_table_merge(spark, folder, runs, variant_rows):
     stored = {r["slug"]: r.asDict() for r in read_table(spark, folder, "stored_movies").collect()}
     table = {s: dict(r) for s, r in stored.items()}
+    match_keys = brute.match_keys(spark, (brute.split_key(k)[0] for _, keys in run_variant_keys(runs, variant_rows) for k in keys))
     for run, keys in run_variant_keys(runs, variant_rows):
         by_slug = {}
         for k in keys:
@@ -185,7 +186,7 @@ def test_movie_table_merge(spark, folder, runs, variant_rows):
         proposals = {}
         for slug, ks in by_slug.items():
             name = brute.split_key(max(ks))[0]
-            proposals[slug] = (name, brute.match_key(name) or None, min(ks))
+            proposals[slug] = (name, match_keys[name] or None, min(ks))
         assigned, contenders = {}, {}
         for slug, (_, key, first_variant) in proposals.items():
             if key is None:
@@ -200,7 +201,7 @@ def test_movie_table_merge(spark, folder, runs, variant_rows):
                 assigned[slug] = key if slug == winner else None
         for slug, (name, _, _) in proposals.items():
             if slug in table:
-                table[slug].update(norm_key=assigned[slug], last_updated=max(table[slug]["last_updated"], run["as_of"]))
+                table[slug].update(norm_key=assigned[slug], last_updated=run["as_of"])
             else:
                 table[slug] = dict(slug=slug, canonical_name=name, norm_key=assigned[slug], first_seen_at=run["as_of"],
                                    last_updated=run["as_of"])
