@@ -37,6 +37,12 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: Iterable[st
     return df
 
 
+def stream_path(path: str) -> str:
+    """A pattern that names ``path`` alone. A stream reads a folder by its name, but a single file only by a pattern."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a narrow scan over the cluster before CPU-heavy per-row work.
 

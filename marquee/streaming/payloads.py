@@ -21,7 +21,7 @@ from marquee.operators.landing import VENUE_PAYLOAD_ORDER, enrich_venue_geo
 from marquee.operators.merges import CHANGE_TIE, FIRST, LAST, order_struct
 from marquee.sinks.warehouse import Warehouse
 from marquee.sources import payloads
-from marquee.sources.tables import spread
+from marquee.sources.tables import spread, stream_path
 
 LANDED = "venue_show_rows"
 QUARANTINE = "venue_quarantine"
@@ -65,7 +65,7 @@ def stream_venue_payloads(
         finally:
             parsed.unpersist()
 
-    stream = spark.readStream.schema(schema).options(**source_options).parquet(source)
+    stream = spark.readStream.schema(schema).options(**source_options).parquet(stream_path(source))
     query = (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)

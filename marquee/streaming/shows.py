@@ -24,6 +24,7 @@ from marquee.functions.clock import ist_date
 from marquee.operators.ingest import ALL_TABLES, ingest_runs
 from marquee.operators.joins import lookup_join
 from marquee.sinks.warehouse import Warehouse
+from marquee.sources.tables import stream_path
 
 STAGED = "landed_rows"
 COUNTS = "landed_counts"
@@ -122,7 +123,7 @@ def stream_show_rows(
         stage_batch(wh, batch, batch_id, runs)
         ingest_ready_runs(wh, runs, matches, stored_movies, finish=False)
 
-    stream = spark.readStream.schema(schema).options(**source_options).parquet(source)
+    stream = spark.readStream.schema(schema).options(**source_options).parquet(stream_path(source))
     query = (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
