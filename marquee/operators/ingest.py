@@ -10,10 +10,12 @@ a day of runs, or the whole history) and merges them into:
 - ``show_log_bms`` and ``show_log_district``: latest counts per session;
 - ``variants`` and ``movies``: the shared dimensions of both feeds.
 
-Runs are applied in ``as_of`` order (venue feed first at equal times) by
-the order-aware merge, so ingesting runs one at a time, all together, out
-of order or twice gives the same tables. The staged rows are checkpointed
-once and feed every table.
+Each run's contribution to a table is stored on its own, and reading a
+table merges them in ``as_of`` order (venue feed first at equal times). So
+ingesting runs one at a time, all together, out of order or twice gives the
+same tables, and a run ingested again with more rows leaves nothing of its
+earlier contribution. The staged rows are checkpointed once and feed every
+table.
 """
 
 from __future__ import annotations
@@ -29,8 +31,8 @@ from marquee.functions.measures import occupancy
 from marquee.operators import identity, shows, summaries
 from marquee.operators.claims import settle_match_keys
 from marquee.operators.joins import lookup_join
-from marquee.operators.merges import CHANGE_TIE, FIRST, LAST, order_struct
-from marquee.sinks.warehouse import Warehouse
+from marquee.sinks.layouts import LAYOUTS
+from marquee.sinks.warehouse import ORDER, Warehouse
 
 ALL_TABLES = (
     "current_daily", "current_advance", "history", "city", "chain",
@@ -38,8 +40,6 @@ ALL_TABLES = (
 )
 
 RUN_KEY = ("run_id", "source", "table_mode", "as_of", "feed_rank", "date_for", "variant_key")
-MEASURES = ("shows", "gross", "sold", "total_seats", "venues", "fastfilling", "housefull", "occupancy")
-LOG_MEASURES = ("total_seats", "sold", "available", "gross", "occupancy")
 
 
 def run_info(runs: DataFrame) -> DataFrame:
@@ -60,9 +60,11 @@ def stage_rows(rows: DataFrame, runs: DataFrame, matches: DataFrame) -> DataFram
     return resolved.withColumn("table_mode", mode)
 
 
-def _changes(df: DataFrame, *order: str) -> DataFrame:
-    o = order_struct(*order, tie=CHANGE_TIE)
-    return df.withColumns({FIRST: o, LAST: o})
+def _put(wh: Warehouse, table: str, rows: DataFrame, runs: DataFrame, *within_run: str) -> None:
+    """Store what ``runs`` say about a table; ``within_run`` orders rows of one run that share a key."""
+    keys, update, keep = LAYOUTS[table]
+    order = F.struct("as_of", "feed_rank", F.col("run_id").alias("run"), *within_run).alias(ORDER)
+    wh.put_runs(table, rows.select("run_id", *keys, *keep, *update, order), runs)
 
 
 def _summary_changes(staged: DataFrame):
@@ -73,43 +75,20 @@ def _summary_changes(staged: DataFrame):
     return variants, cities, chains
 
 
-def merge_current(wh: Warehouse, variants: DataFrame) -> None:
-    cols = ["date_for", *MEASURES, "cities", "nett_cr_est", "fetched_at"]
+def merge_current(wh: Warehouse, variants: DataFrame, runs: DataFrame) -> None:
     base = variants.withColumn("fetched_at", F.col("as_of"))
-    daily = _changes(base.where(F.col("table_mode") == "daily"), "as_of", "feed_rank", "run_id", "date_for")
-    wh.merge("current_daily", daily.select("source", "variant_key", *cols, FIRST, LAST),
-             ["source", "variant_key"], cols, partition_by=["source"])
-    advance = _changes(base.where(F.col("table_mode") == "advance"), "as_of", "feed_rank", "run_id")
-    wh.merge("current_advance", advance.select("source", "variant_key", *cols, FIRST, LAST),
-             ["source", "variant_key", "date_for"], [c for c in cols if c != "date_for"],
-             partition_by=["source", "date_for"])
+    _put(wh, "current_daily", base.where(F.col("table_mode") == "daily"), runs, "date_for")
+    _put(wh, "current_advance", base.where(F.col("table_mode") == "advance"), runs)
 
 
-def merge_history(wh: Warehouse, variants: DataFrame) -> None:
+def merge_history(wh: Warehouse, variants: DataFrame, runs: DataFrame) -> None:
     """One row per source, mode, variant, show date and run; a replayed run changes nothing."""
-    snap = variants.select(
-        "source", F.col("table_mode").alias("mode"), "variant_key", "date_for", F.col("as_of").alias("snapshot_at"),
-        "shows", "gross", "sold", "total_seats", "occupancy", "nett_cr_est", "feed_rank", "run_id", "as_of",
-    )
-    keys = ["source", "mode", "variant_key", "date_for", "snapshot_at"]
-    measures = ["shows", "gross", "sold", "total_seats", "occupancy", "nett_cr_est"]
-    wh.merge("history", _changes(snap, "as_of", "feed_rank", "run_id").select(*keys, *measures, FIRST, LAST),
-             keys, measures, partition_by=["date_for"])
-
+    _put(wh, "history", variants.withColumns({"mode": F.col("table_mode"), "snapshot_at": F.col("as_of")}), runs)
 
-def merge_city(wh: Warehouse, cities: DataFrame) -> None:
-    keys = ["source", "mode", "variant_key", "date_for", "city"]
-    update = ["state", "region", *MEASURES]
-    rows = _changes(cities.withColumnRenamed("table_mode", "mode"), "as_of", "feed_rank", "run_id")
-    wh.merge("city", rows.select(*keys, *update, FIRST, LAST), keys, update, partition_by=["date_for"])
 
-
-def merge_chain(wh: Warehouse, chains: DataFrame) -> None:
-    keys = ["source", "mode", "variant_key", "date_for", "chain"]
-    update = ["sold_adj", "gross_adj", *MEASURES]
-    rows = _changes(chains.withColumnRenamed("table_mode", "mode"), "as_of", "feed_rank", "run_id")
-    wh.merge("chain", rows.select(*keys, "is_pic", *update, FIRST, LAST), keys, update, keep=["is_pic"],
-             partition_by=["date_for"])
+def merge_breakdown(wh: Warehouse, table: str, rows: DataFrame, runs: DataFrame) -> None:
+    """Rows per city or chain."""
+    _put(wh, table, rows.withColumnRenamed("table_mode", "mode"), runs)
 
 
 def log_rows(staged: DataFrame, source: str) -> DataFrame:
@@ -136,19 +115,9 @@ def log_rows(staged: DataFrame, source: str) -> DataFrame:
     return plain.unionByName(barred)
 
 
-def merge_show_logs(wh: Warehouse, staged: DataFrame, sources: Iterable[str]) -> None:
+def merge_show_log(wh: Warehouse, table: str, staged: DataFrame, source: str, runs: DataFrame) -> None:
     stamp = {"first_seen_at": F.col("as_of"), "last_updated_at": F.col("as_of")}
-    keys = ["show_date", "session_key"]
-    if "BMS" in sources:
-        bms = _changes(log_rows(staged, "BMS").withColumns(stamp), "as_of", "feed_rank", "run_id")
-        update = [*LOG_MEASURES, "mins_left", "last_updated_at"]
-        wh.merge("show_log_bms", bms.select(*keys, "variant_key", "first_seen_at", *update, FIRST, LAST),
-                 keys, update, keep=["variant_key", "first_seen_at"], partition_by=["show_date"])
-    if "District" in sources:
-        dst = _changes(log_rows(staged, "District").withColumns(stamp), "as_of", "feed_rank", "run_id")
-        update = ["variant_key", *LOG_MEASURES, "last_updated_at", "movie"]
-        wh.merge("show_log_district", dst.select(*keys, "first_seen_at", *update, FIRST, LAST),
-                 keys, update, keep=["first_seen_at"], partition_by=["show_date"])
+    _put(wh, table, log_rows(staged, source).withColumns(stamp), runs)
 
 
 def _run_variants(variants: DataFrame) -> DataFrame:
@@ -157,35 +126,27 @@ def _run_variants(variants: DataFrame) -> DataFrame:
     return identity.variant_dimension(variants.select(*by, "variant_key"), by=by)
 
 
-def merge_variants(wh: Warehouse, variants: DataFrame) -> None:
-    dims = _changes(_run_variants(variants).withColumn("created_at", F.col("as_of")), "as_of", "feed_rank", "run_id")
-    update = ["language", "lang_group", "format"]
-    wh.merge("variants", dims.select("variant_key", "movie_slug", "created_at", *update, FIRST, LAST),
-             ["variant_key"], update, keep=["movie_slug", "created_at"])
+def merge_variants(wh: Warehouse, variants: DataFrame, runs: DataFrame) -> None:
+    _put(wh, "variants", _run_variants(variants).withColumn("created_at", F.col("as_of")), runs)
 
 
-def merge_movies(wh: Warehouse, variants: DataFrame, stored_movies: DataFrame) -> None:
+def merge_movies(wh: Warehouse, variants: DataFrame, stored_movies: DataFrame, runs: DataFrame) -> None:
     """Movies from each run's variants, claiming unique matching keys run by run.
 
     The table starts from ``stored_movies`` the first time. The matching keys
     of every proposing slug are settled over the full proposal history kept
     in ``movie_proposals``, so runs may arrive in any order.
     """
-    by = ["run_id", "as_of", "feed_rank"]
-    proposals = identity.movie_dimension(_run_variants(variants), by=by)
-    # Month of the run's India date: independent of the session time zone.
-    month = F.date_format(ist_date(F.col("as_of")), "yyyy-MM").alias("run_month")
-    wh.merge("movie_proposals", _changes(proposals, "as_of", "feed_rank", "run_id")
-             .select(month, "run_id", "slug", "as_of", "feed_rank", "canonical_name",
-                     "norm_key", "first_variant", FIRST, LAST),
-             ["run_month", "run_id", "slug"], ["canonical_name", "norm_key", "first_variant"],
-             keep=["as_of", "feed_rank"], partition_by=["run_month"])
+    proposals = identity.movie_dimension(_run_variants(variants), by=["run_id", "as_of", "feed_rank"])
+    wh.put_runs("movie_proposals", proposals.select(
+        "run_id", "slug", "as_of", "feed_rank", "canonical_name", "norm_key", "first_variant"
+    ), runs)
     base = wh.read("movies_base")
     if base is None:
         wh.write("movies_base", stored_movies.select("slug", "canonical_name", "norm_key", "first_seen_at", "last_updated"),
                  reads_table=False)
         base = wh.read("movies_base")
-    history = wh.rows("movie_proposals")
+    history = wh.run_rows("movie_proposals")
     settled = settle_match_keys(history, base)
     firsts = history.groupBy("slug").agg(
         F.min_by("canonical_name", F.struct("as_of", "feed_rank", "run_id")).alias("_name"),
@@ -252,21 +213,22 @@ def ingest_runs(
     if variant_readers > 1:
         variants = variants.checkpoint(eager=True)
     steps = []
-    if "current_daily" in tables or "current_advance" in tables:
-        steps.append(lambda: merge_current(wh, variants))
+    if current:
+        steps.append(lambda: merge_current(wh, variants, runs))
     if "history" in tables:
-        steps.append(lambda: merge_history(wh, variants))
+        steps.append(lambda: merge_history(wh, variants, runs))
     if "city" in tables:
-        steps.append(lambda: merge_city(wh, cities))
+        steps.append(lambda: merge_breakdown(wh, "city", cities, runs))
     if "chain" in tables:
-        steps.append(lambda: merge_chain(wh, chains))
-    sources = [s for s, t in (("BMS", "show_log_bms"), ("District", "show_log_district")) if t in tables]
-    if sources:
-        steps.append(lambda: merge_show_logs(wh, staged, sources))
+        steps.append(lambda: merge_breakdown(wh, "chain", chains, runs))
+    if "show_log_bms" in tables:
+        steps.append(lambda: merge_show_log(wh, "show_log_bms", staged, "BMS", runs))
+    if "show_log_district" in tables:
+        steps.append(lambda: merge_show_log(wh, "show_log_district", staged, "District", runs))
     if "variants" in tables:
-        steps.append(lambda: merge_variants(wh, variants))
+        steps.append(lambda: merge_variants(wh, variants, runs))
     if "movies" in tables:
-        steps.append(lambda: merge_movies(wh, variants, stored_movies))
+        steps.append(lambda: merge_movies(wh, variants, stored_movies, runs))
     run_concurrently(steps)
 
 

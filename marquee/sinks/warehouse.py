@@ -6,6 +6,11 @@ checkpoint folder) and overwrites only those partitions. Because the write
 reads the checkpoint and not the table, a table is never overwritten by a
 plan that is still reading it.
 
+Tables that capture runs feed are append-only: every ingest adds one folder
+with what its runs say, and touches no other. Readers take each run from the
+last ingest that held it, so a run that is ingested again replaces all it
+said before, and merge the runs.
+
 A table without partitions is replaced as a whole: each write makes a new
 version folder, and readers take the newest one that is complete. A write
 that fails leaves the version before it in place.
@@ -22,9 +27,13 @@ from pyspark.sql.types import StructType
 
 from marquee.operators.merges import FIRST, LAST, RESTORED_TIE, STORED_TIE, keyed_merge
 from marquee.session import ensure_checkpoint_dir
-
+from marquee.sinks.layouts import LAYOUTS
 
 VERSION = "version-"
+# Order in which runs apply, the ingest that a row came with, and the mark of the row that every run has in every ingest.
+ORDER = "_order"
+INGEST = "_ingest"
+MARK = "_mark"
 
 
 class Warehouse:
@@ -42,6 +51,10 @@ class Warehouse:
         files = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return sorted(found.getPath().getParent().toString() for found in files.globStatus(pattern) or [])
 
+    def _next_version(self, table: str) -> int:
+        done = self._versions(table)
+        return int(done[-1].rpartition(VERSION)[2]) + 1 if done else 1
+
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
@@ -68,9 +81,7 @@ class Warehouse:
         """
         self._schemas[table] = rows.schema
         if not partition_by:
-            done = self._versions(table)
-            number = int(done[-1].rpartition(VERSION)[2]) + 1 if done else 1
-            rows.write.mode("overwrite").parquet(f"{self.path(table)}/{VERSION}{number:010d}")
+            rows.write.mode("overwrite").parquet(f"{self.path(table)}/{VERSION}{self._next_version(table):010d}")
             return
         cut = rows.checkpoint(eager=True) if reads_table else rows
         writer = cut.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -104,9 +115,31 @@ class Warehouse:
         cols = [c for c in changes.columns if c not in (FIRST, LAST)] + [FIRST, LAST]
         self.write(table, merged.select(*cols), partition_by, reads_table=stored is not None)
 
+    def put_runs(self, table: str, rows: DataFrame, runs: DataFrame) -> None:
+        """Add what ``runs`` say about ``table`` (``rows``, with ``run_id``); it replaces what they said before."""
+        marks = runs.select("run_id").distinct().withColumn(MARK, F.lit(True))
+        marked = rows.withColumn(MARK, F.lit(False)).unionByName(marks, allowMissingColumns=True)
+        self.write(table, marked.withColumn(INGEST, F.lit(self._next_version(table))))
+
+    def run_rows(self, table: str) -> DataFrame | None:
+        """What all runs say about ``table``, with ``run_id``."""
+        ingests = self._versions(table)
+        if not ingests:
+            return None
+        stored = self.spark.read.parquet(*ingests)
+        last = stored.where(MARK).groupBy("run_id").agg(F.max(INGEST).alias(INGEST))
+        return stored.where(~F.col(MARK)).join(last, ["run_id", INGEST], "left_semi").drop(MARK, INGEST)
+
     def rows(self, table: str) -> DataFrame | None:
-        """The stored table without its merge-order columns."""
-        stored = self.read(table)
-        if stored is None:
+        """The table's current rows; for a table that runs feed, the runs merged in their order.
+
+        Filters on key columns reach the files.
+        """
+        if table not in LAYOUTS:
+            stored = self.read(table)
+            return None if stored is None else stored.drop(FIRST, LAST)
+        said = self.run_rows(table)
+        if said is None:
             return None
-        return stored.drop(FIRST, LAST)
+        ordered = said.withColumns({FIRST: F.col(ORDER), LAST: F.col(ORDER)})
+        return keyed_merge(None, ordered, *LAYOUTS[table]).drop(FIRST, LAST)
