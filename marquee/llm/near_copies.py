@@ -159,7 +159,8 @@ def candidate_links(classes: DataFrame) -> DataFrame:
     members = both.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("doc_id").alias("first"))
     members = members.filter("members > 1").withColumn("parts", F.ceil(F.col("members") / PART))
     dealt = both.join(members.select("key", "parts"), "key").select(
-        "doc_id", "key", F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part")
+        # Dealt anew for each list, so two documents that one list parts can meet in another.
+        "doc_id", "key", F.pmod(F.xxhash64("doc_id", "key"), F.col("parts")).alias("part")
     )
     firsts = members.filter("parts > 1").select(
         F.col("first").alias("doc_id"), "key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
