@@ -2,7 +2,8 @@
 
 Each element's density is its characters per tag, weighted down where they
 sit in links. Articles are where many dense elements stand side by side, so
-the element whose children's densities add up highest holds the text.
+the element whose children's densities add up highest holds text for sure.
+The least dense element around it sets how dense other parts have to be.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ AROUND_LABEL = re.compile(
     r"|newsletter|subscribe|login|search)(?:$|[\s_-])",
     re.I,
 )
+# Elements of running text: beside an article's text they belong to it, however short they are.
+RUNNING = frozenset("h1 h2 h3 h4 h5 h6 p ul ol dl blockquote pre table figure section".split())
 # An opening tag ends an open element of its own kind.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -128,21 +131,61 @@ def _weigh(nodes: list[_Node]) -> None:
         nodes[node.parent].sum += node.density
 
 
+def _plain(node: _Node) -> float:
+    """Characters outside links per tag; unlike the composite density it does not grow with the element's size."""
+    return (node.chars - node.link_chars) / max(node.tags + node.link_tags, 1)
+
+
+def _article(nodes: list[_Node]) -> bytearray:
+    """Which elements belong to the article."""
+    best = list(range(len(nodes)))  # the element with the largest sum in each branch
+    for i in range(len(nodes) - 1, 0, -1):
+        above = nodes[i].parent
+        if not nodes[i].around and nodes[best[i]].sum > nodes[best[above]].sum:
+            best[above] = best[i]
+    # Everything on the way from the densest group to the body is at least this dense.
+    path, threshold = best[0], _plain(nodes[best[0]])
+    while path >= 0:
+        threshold = min(threshold, _plain(nodes[path]))
+        path = nodes[path].parent
+    chosen, holds = bytearray(len(nodes)), bytearray(len(nodes))
+
+    def take(i: int) -> None:
+        chosen[i:nodes[i].end] = b"\1" * (nodes[i].end - i)
+        above = nodes[i].parent
+        while above >= 0 and not holds[above]:
+            holds[above] = 1
+            above = nodes[above].parent
+
+    for i, node in enumerate(nodes):
+        if node.chars and not node.around and not chosen[i] and not chosen[best[i]] and _plain(node) >= threshold:
+            take(best[i])
+    take(best[0])
+    own = [(node.chars, node.link_chars) for node in nodes]
+    for node in nodes[1:]:
+        if not node.around:
+            chars, links = own[node.parent]
+            own[node.parent] = chars - node.chars, links - node.link_chars
+    inside = bytearray(len(nodes))  # an element that says it holds the article, and what is in it
+    for i, node in enumerate(nodes):
+        inside[i] = node.name in ("article", "main") and holds[i] or i > 0 and inside[node.parent]
+        if chosen[i] or node.around:
+            continue
+        if holds[i]:
+            chosen[i] = own[i][0] > 2 * own[i][1]
+        elif holds[node.parent] and (inside[i] or node.name in RUNNING) and node.chars > 2 * node.link_chars:
+            chosen[i:node.end] = b"\1" * (node.end - i)
+    return chosen
+
+
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks of text in page order, one line each; nothing for a null or empty page."""
     nodes, pieces = _tree(page or "")
     _weigh(nodes)
-    densest = max(range(len(nodes)), key=lambda i: nodes[i].sum)
-    # Everything on the way from the densest group to the body is at least this dense.
-    path, threshold = densest, nodes[densest].density
-    while path >= 0:
-        threshold = min(threshold, nodes[path].density)
-        path = nodes[path].parent
-    dense = [i for i, node in enumerate(nodes) if node.density >= threshold and not node.around]
-    chosen = max(dense, key=lambda i: nodes[i].sum, default=0)
+    chosen = _article(nodes)
     blocks: dict[int, list[str]] = {}
     for node, block, raw in pieces:
-        if chosen <= node < nodes[chosen].end and not nodes[node].around:
+        if chosen[node] and not nodes[node].around:
             blocks.setdefault(block, []).append(raw)
     lines = (" ".join(html.unescape("".join(parts)).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)

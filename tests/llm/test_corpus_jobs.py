@@ -238,6 +238,28 @@ def test_main_text():
     assert html_text.main_text("no <i>markup</i> &lt;here&gt;") == "no markup <here>"
 
 
+def paragraphs(name: str, count: int, size: int = 300, tag: str = "p") -> tuple[str, list[str]]:
+    """Markup and lines of made-up paragraphs of ``size`` characters."""
+    lines = [f"{name}{i} ".ljust(size, "x") for i in range(count)]
+    return "".join(f"<{tag}>{line}</{tag}>" for line in lines), lines
+
+
+@pytest.mark.parametrize("outer", ["article", "div"])
+def test_main_text_in_several_containers(outer):
+    menu = "<div>" + "".join(f"<p><a href=/{i}>Some other story {i}</a></p>" for i in range(9)) + "</div>"
+    (one, ones), (two, twos), (short, shorts) = paragraphs("a", 10), paragraphs("b", 8), paragraphs("c", 4, 90)
+    (items, lines), (few, fews) = paragraphs("d", 20, 100, "li"), paragraphs("e", 3)
+    for inner, expected in [
+        (f"<section>{one}</section><section>{two}</section>", ones + twos),
+        (f"<div>{one}</div><div>{two}</div>", ones + twos),
+        (f"<section>{one}</section><section>{short}</section>", ones + shorts),
+        (f"{few}<ul>{items}</ul>", fews + lines),
+        (f"<div>{one}</div><ul>{items}</ul>", ones + lines),
+        (f"<h1>Boats</h1><div><div>{one}</div></div>", ["Boats", *ones]),
+    ]:
+        assert html_text.main_text(f"<body>{menu}<{outer}>{inner}</{outer}>{menu}</body>").split("\n") == expected
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>" + PASSAGE * 3
     pages = [(4, "http://a.example/ü x", long), (2, None, long), (9, "u", long), (1, "u", "tiny"), (3, "u", "tiny"), (5, "u", None)]
