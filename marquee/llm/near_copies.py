@@ -27,8 +27,10 @@ LISTED = 9
 # A longer list is cut up by pairs of retained values, and what is still longer into parts around its first member.
 LONG_LIST = 1000
 PART = 4000
-# Sketch overlap from which sets are compared: half the similarity asked for, many deviations below it.
+# Estimated similarity from which sets are compared. A pair at the threshold falls below it twice in ten million.
 ESTIMATE = 0.4
+# Fills sketches of fewer values; larger than all of them.
+NO_VALUE = 2**31 - 1
 # Shingles of one family that meet in a task.
 FAMILY_SHINGLES = 1 << 20
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -59,11 +61,13 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _alike(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Which rows of two sketch arrays (padded with distinct negative numbers) overlap enough."""
+    """Which rows of two sketch arrays are alike enough, judged by the smallest ``RETAINED`` values of their union."""
     both = np.sort(np.concatenate([left, right], axis=1), axis=1)
-    common = (both[:, 1:] == both[:, :-1]).sum(axis=1)
-    sizes = (left >= 0).sum(axis=1) + (right >= 0).sum(axis=1)
-    return common >= ESTIMATE * (sizes - common)
+    twice = both[:, 1:] == both[:, :-1]
+    rank = np.arange(1, both.shape[1]) + 1 - np.cumsum(twice, axis=1)  # of each value among the distinct ones
+    counted = (both[:, 1:] != NO_VALUE) & (rank <= RETAINED)
+    common = (twice & counted).sum(axis=1)
+    return common >= ESTIMATE * (1 + (~twice & counted).sum(axis=1))
 
 
 def _reached(n: int, linked) -> np.ndarray:
@@ -81,9 +85,8 @@ def _reached(n: int, linked) -> np.ndarray:
 
 
 def _sketch_matrix(retained: pd.Series) -> np.ndarray:
-    """Sketches as rows of 31-bit numbers; missing places hold negative numbers that never match."""
-    rows = np.empty((len(retained), RETAINED), np.int64)
-    rows[:] = -1 - np.arange(RETAINED)
+    """Sketches as rows of ``RETAINED`` numbers."""
+    rows = np.full((len(retained), RETAINED), NO_VALUE, np.int32)
     for row, values in zip(rows, retained, strict=True):
         row[:len(values)] = values
     return rows
@@ -144,8 +147,9 @@ def _list_links(docs: np.ndarray, sketch: np.ndarray, bounds: np.ndarray) -> pd.
 
 def candidate_links(classes: DataFrame) -> DataFrame:
     """Links (a, b) that put documents with overlapping sketches into one family."""
-    short = F.transform("retained", lambda v: F.pmod(v, F.lit(2**31 - 1)))  # enough to compare two sketches
-    rows = classes.select("doc_id", F.slice("retained", 1, LISTED).alias("listed"), F.array_sort(short).alias("retained"))
+    # The upper half of each value is enough to compare two sketches, and keeps their order.
+    short = F.transform("retained", lambda v: F.least(F.shiftright(v, 32), F.lit(NO_VALUE - 1)).cast("int"))
+    rows = classes.select("doc_id", F.slice("retained", 1, LISTED).alias("listed"), short.alias("retained"))
     lists = rows.select("doc_id", F.explode("listed").alias("key"))
     length = lists.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
     common = length.filter(F.col("members") > LONG_LIST).select("key")

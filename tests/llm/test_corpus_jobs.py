@@ -198,6 +198,16 @@ def test_near_copies(spark, docs, size):
     assert found == {i: (len(sets[i]), label[i], label[i] == i) for i in sets}
 
 
+def test_sketches_of_a_shortened_text_are_alike():
+    """The estimate looks at the smallest values of the union only, not at all that either sketch holds."""
+    whole = np.arange(0, 10 * near_copies.RETAINED, 10)
+    # 18 of the 32 smallest values of the union are shared, and 18 of all 46.
+    part = np.r_[whole[:18], whole[-1] + 1 + np.arange(14)]
+    few = [3, 5, 8, 13, 21]
+    left, right = (near_copies._sketch_matrix(x) for x in ([whole, few, few, [1]], [part, few[:4], [3, 4, 6, 7], [2]]))
+    assert near_copies._alike(left, right).tolist() == [True, True, False, False]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in components(links).collect()}
