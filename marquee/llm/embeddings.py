@@ -25,9 +25,12 @@ SIMILARITY = 0.9
 # Vectors that centroids and codebooks are fitted on, at most; all vectors are indexed.
 SAMPLE = 20_000
 SUBSPACES, CODES = 8, 64
-# Members of a list that meet its queries in one task.
+# Members of a list, and queries that visit it, that meet in one task.
 LIST_BLOCK = 4000
+QUERY_BLOCK = 16_000
 NARROW = 1e-6
+# The same for cosines in single precision.
+SINGLE = 1e-5
 
 
 def _means(points: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
@@ -75,24 +78,27 @@ class Quantiser:
         return codes, np.linalg.norm(residual - told, axis=1)
 
     def estimates(self, queries: np.ndarray, codes: np.ndarray, home: int) -> np.ndarray:
-        """Cosines of every query with every coded vector, from one lookup table per query and subspace."""
-        total = np.repeat((queries @ self.centroids[home])[:, None], len(codes), axis=1)
+        """Cosines of every coded vector (rows) with every query, from one lookup table per subspace."""
+        total = np.repeat((queries @ self.centroids[home])[None].astype(np.float32), len(codes), axis=0)
         for i, (s, book) in enumerate(self.spans()):
-            total += (queries[:, s] @ book.T)[:, codes[:, i]]
+            total += (book @ queries[:, s].T).astype(np.float32)[codes[:, i]]
         return total
 
-    def visits(self, queries: np.ndarray, similarity: float) -> np.ndarray:
-        """Which lists can hold a vector of the given cosine with each query; the first column of truths is its own.
+    def visits(self, queries: np.ndarray, home: np.ndarray, spread: np.ndarray, similarity: float) -> np.ndarray:
+        """Which lists can hold a vector of the given cosine with each query.
 
         A vector belongs to the centroid closest to it, so one that lies
         beyond the border between two lists is at least as far from the
-        query as the border is.
+        query as the border is. ``spread`` holds the smallest and largest
+        angle between each centroid and its members; a query further outside
+        that ring than the angle asked for has no partner there.
         """
-        reach = np.sqrt(2 - 2 * similarity)
+        reach, wide = np.sqrt(2 - 2 * similarity), np.arccos(similarity) + NARROW
         cosines = queries @ self.centroids.T
-        home = np.argmax(cosines, axis=1)
-        apart = np.linalg.norm(self.centroids[home][:, None] - self.centroids[None], axis=2)
-        return cosines[np.arange(len(home)), home][:, None] - cosines <= reach * apart + NARROW
+        apart = np.linalg.norm(self.centroids[:, None] - self.centroids[home][None], axis=2).T
+        near = cosines[np.arange(len(home)), home][:, None] - cosines <= reach * apart + NARROW
+        angle = np.arccos(np.clip(cosines, -1, 1))
+        return near & (angle >= spread[:, 0] - wide) & (angle <= spread[:, 1] + wide)
 
 
 def unit_vectors(column: pd.Series) -> np.ndarray:
@@ -105,25 +111,59 @@ def _usable(embedding: str) -> F.Column:
     return F.coalesce(finite & F.exists(embedding, lambda x: x != 0), F.lit(False))
 
 
-def _deal(model, similarity: float):
-    """Rows that put every vector in its list and, as a query, in all lists it has to visit."""
+def _settle(model):
+    """Rows with the list they belong to and their angle to its centroid."""
+
+    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.iloc[at:at + 1000]
+                cosines = unit_vectors(part["embedding"]) @ model.value.centroids.T
+                yield part.assign(home=np.argmax(cosines, axis=1), angle=np.arccos(np.clip(cosines.max(axis=1), -1, 1)))
+
+    return settle
+
+
+def _deal(model, spread: np.ndarray, similarity: float):
+    """Rows that put every vector in its list and, as a query, in the lists it has to visit.
+
+    Of two lists only one sends its vectors to the other, by turns, so that
+    every pair meets once and no list gets all the visits.
+    """
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.iloc[at:at + 1000]
-                vectors = unit_vectors(part["embedding"])
-                home = np.argmax(vectors @ model.value.centroids.T, axis=1)
-                query, visited = np.nonzero(model.value.visits(vectors, similarity))
+                home = part["home"].to_numpy()
+                query, visited = np.nonzero(model.value.visits(unit_vectors(part["embedding"]), home, spread, similarity))
+                own = home[query]
+                sent = (own == visited) | ((own < visited) == ((own + visited) % 2 == 0))
                 yield part.assign(list=home, member=True)
-                yield part.iloc[query].assign(list=visited, member=False)
+                for some in np.array_split(np.flatnonzero(sent), 1 + sent.sum() // 10_000):
+                    yield part.iloc[query[some]].assign(list=visited[some], member=False)
 
     return deal
 
 
+def _cells(dealt: DataFrame) -> DataFrame:
+    """Members and queries of each list in blocks, so that every two blocks meet in a cell of bounded size."""
+    blocks = dealt.groupBy("list").agg(
+        F.ceil(F.count_if("member") / LIST_BLOCK).alias("blocks"), F.ceil(F.count_if(~F.col("member")) / QUERY_BLOCK).alias("query_blocks")
+    )
+
+    def places(own: F.Column, count: str) -> F.Column:
+        """One block for rows of the kind that is cut up, all blocks for the others."""
+        every = F.sequence(F.lit(0).cast("long"), F.greatest(F.col(count), F.lit(1)) - 1)
+        return F.explode(F.when(own, F.array(F.pmod(F.xxhash64("vec_id"), F.col(count)))).otherwise(every))
+
+    cut = dealt.join(blocks, "list").withColumn("block", places(F.col("member"), "blocks"))
+    return cut.withColumn("query_block", places(~F.col("member"), "query_blocks")).drop("blocks", "query_blocks")
+
+
 def _compare(model, similarity: float):
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        """Linked copies per query of one list block, and links that join all that are connected there."""
+        """Linked copies per vector of one cell, and links that join all that are connected there."""
         home, member = int(group["list"].iloc[0]), group["member"].to_numpy()
         members, queries = group[member].sort_values("vec_id"), group[~member]
         if not len(members) or not len(queries):
@@ -131,24 +171,35 @@ def _compare(model, similarity: float):
         known, weight = members["vec_id"].to_numpy(), members["copies"].to_numpy()
         vectors, asked = unit_vectors(members["embedding"]), unit_vectors(queries["embedding"])
         codes, off = model.value.encode(vectors, home)
+        bound, single = (similarity - SINGLE - off).astype(np.float32)[:, None], vectors.astype(np.float32)
         label = np.arange(len(known))
         ids, found, first = queries["vec_id"].to_numpy(), np.zeros(len(queries), np.int64), np.full(len(queries), -1)
+        # Members of the same list ask too; those of other lists are not visited in return.
+        returned = np.where(queries["home"] != home, queries["copies"], 0).astype(np.int64)
+        back = np.zeros(len(known), np.int64)
         for at in range(0, len(ids), 256):
             part = asked[at:at + 256]
-            likely = model.value.estimates(part, codes, home) + off >= similarity - NARROW
-            columns = np.flatnonzero(likely.any(axis=0))
-            exact = (part @ vectors[columns].T >= similarity) & likely[:, columns]
-            exact &= known[columns] != ids[at:at + 256, None]
-            found[at:at + 256] = exact @ weight[columns]
-            for row in np.flatnonzero(exact.any(axis=1)):
-                hit = columns[exact[row]]
-                first[at + row] = hit[0]
+            likely = model.value.estimates(part, codes, home) >= bound
+            rows = np.flatnonzero(likely.any(axis=1))
+            close = single[rows] @ part.astype(np.float32).T >= similarity - SINGLE
+            row, query = np.nonzero(close & likely[rows])
+            row = rows[row]
+            exact = np.einsum("ij,ij->i", vectors[row], part[query]) >= similarity
+            exact &= known[row] != ids[at + query]
+            row, query = row[exact], at + query[exact]
+            np.add.at(found, query, weight[row])
+            np.add.at(back, row, returned[query])
+            order = np.lexsort((row, query))
+            row, query = row[order], query[order]
+            for hit in np.split(row, np.flatnonzero(np.diff(query)) + 1) if len(row) else []:
                 for other in np.unique(label[hit])[1:]:
                     label[label == other] = label[hit].min()
-        some = first >= 0
+            asking, at_first = np.unique(query, return_index=True)
+            first[asking] = row[at_first]
+        some, told = first >= 0, (back > 0) | (label != np.arange(len(known)))
         return pd.DataFrame({
-            "vec_id": np.r_[ids[some], known], "copies": np.r_[found[some], np.zeros(len(known), np.int64)],
-            "linked": np.r_[known[label[first[some]]], known[label]],
+            "vec_id": np.r_[ids[some], known[told]], "copies": np.r_[found[some], back[told]],
+            "linked": np.r_[known[label[first[some]]], known[label[told]]],
         })
 
     return compare
@@ -173,15 +224,18 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFram
     usable = usable.filter(F.size("embedding") == length["n"])
     classes = saved(usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "vectors")
     sample = classes.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").toPandas()
-    lists = max(1, int(np.sqrt(classes.count()) / 2))
+    # Vectors are stored once per list they visit, so lists that fit in a block are not cut finer.
+    count = classes.count()
+    lists = max(1, min(int(np.sqrt(count) / 2), 2 * count // LIST_BLOCK))
     model = spark.sparkContext.broadcast(Quantiser.fit(unit_vectors(sample["embedding"]), lists))
-    dealt = saved(classes.mapInPandas(_deal(model, similarity), "embedding array<float>, vec_id long, copies long, list long, member boolean"), "lists")
-    blocks = dealt.filter("member").groupBy("list").agg(F.ceil(F.count(F.lit(1)) / LIST_BLOCK).alias("blocks"))
-    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    one = F.array(F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
-    cells = dealt.join(blocks, "list").withColumn("block", F.explode(F.when(F.col("member"), one).otherwise(every)))
+    columns = "embedding array<float>, vec_id long, copies long, home long, angle double"
+    settled = saved(classes.mapInPandas(_settle(model), columns), "settled")
+    spread = np.full((lists, 2), [np.inf, -np.inf])  # an empty list is out of reach
+    for row in settled.groupBy("home").agg(F.min("angle").alias("least"), F.max("angle").alias("most")).collect():
+        spread[row["home"]] = row["least"], row["most"]
+    dealt = saved(settled.mapInPandas(_deal(model, spread, similarity), f"{columns}, list long, member boolean").drop("angle"), "lists")
     links = saved(
-        cells.drop("blocks").groupBy("list", "block").applyInPandas(_compare(model, similarity), "vec_id long, copies long, linked long"),
+        _cells(dealt).groupBy("list", "block", "query_block").applyInPandas(_compare(model, similarity), "vec_id long, copies long, linked long"),
         "vector-links",
     )
     counts = links.groupBy("vec_id").agg(F.sum("copies").alias("others"))

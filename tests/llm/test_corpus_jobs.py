@@ -216,6 +216,7 @@ def test_components_of_a_long_chain(spark):
 
 def test_near_vectors(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "LIST_BLOCK", 40)
+    monkeypatch.setattr(embeddings, "QUERY_BLOCK", 50)
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 16))
     rows = [list(map(float, centres[i % 12] + rng.normal(size=16) * 0.3)) for i in range(300)]
@@ -232,6 +233,19 @@ def test_near_vectors(spark, monkeypatch):
     assert {r.vec_id: (r.n_links, r.component_id) for r in embeddings.near_vectors(frame).collect()} == expected
 
 
+def test_vectors_meet_once_in_bounded_cells(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "LIST_BLOCK", 40)
+    monkeypatch.setattr(embeddings, "QUERY_BLOCK", 50)
+    dealt = spark.range(800).selectExpr("id % 400 as vec_id", "0L as list", "id < 400 as member")
+    cells: dict[tuple, tuple[list, list]] = {}
+    for r in embeddings._cells(dealt).collect():
+        cells.setdefault((r.block, r.query_block), ([], []))[r.member].append(r.vec_id)
+    assert max(len(queries) for queries, _ in cells.values()) < 100
+    assert max(len(members) for _, members in cells.values()) < 80
+    met = Counter((q, m) for queries, members in cells.values() for q in queries for m in members)
+    assert len(met) == 400 * 400 and set(met.values()) == {1}
+
+
 # A made-up page with everything that surrounds an article.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head><body>
 <header><h1>Site name</h1></header><nav><ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul></nav>
