@@ -149,7 +149,7 @@ def test_quality_keeps_good_documents_that_were_not_fitted_on(spark, data_root):
     share = {r.quality: r.share for r in held.filter("not base_failed").groupBy("quality").agg(
         F.avg(F.col("kept").cast("int")).alias("share")).collect()}
     assert share[1] > 0.99
-    assert share[0] < 0.4
+    assert share[0] < 0.05
 
 
 @pytest.mark.parametrize("block_bytes", [500, 1 << 23])
