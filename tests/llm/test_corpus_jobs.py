@@ -152,6 +152,13 @@ def test_quality_keeps_good_documents_that_were_not_fitted_on(spark, data_root):
     assert share[0] < 0.05
 
 
+def test_few_trusted_documents_reject_low_quality_too(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    few = labels.filter("quality = 1 and toxic = 0").orderBy(F.xxhash64("doc_id")).limit(300)
+    judged = quality.judge(docs, quality.fit_ratios(docs, few)).join(labels.filter("quality = 0"), "doc_id")
+    assert judged.filter("not base_failed").agg(F.avg(F.col("kept").cast("int"))).first()[0] < 0.15
+
+
 @pytest.mark.parametrize("block_bytes", [500, 1 << 23])
 def test_repeated_passages(spark, corpus, monkeypatch, block_bytes):
     monkeypatch.setattr(repeats, "BLOCK_BYTES", block_bytes)
