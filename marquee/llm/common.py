@@ -15,6 +15,8 @@ from marquee.session import ensure_checkpoint_dir
 TOKENIZER_DIR = "TOKENIZER_DIR"
 # ASCII white space, which separates words.
 WHITE = " \t\n\x0b\f\r"
+# For bytes.translate: A to Z become a to z.
+LOWER_CASE = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
