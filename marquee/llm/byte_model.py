@@ -43,9 +43,10 @@ EDGE = 0xFF
 # Context bytes that decide which tree branches are folded together, and branches' windows in one group.
 STEM = 2
 GROUP_WINDOWS = 200_000
-# Bytes of text that are scored together, and that are sorted at once.
-BLOCK_BYTES = 32_000_000
+# Bytes of text that share a block's look-ups, and that are sorted at once to count or to score them.
+BLOCK_BYTES = 24_000_000
 CHUNK_BYTES = 4_000_000
+SCORED_BYTES = 1_000_000
 # Keys of words have the highest bit set, keys of windows don't.
 WORD = -(2**63)
 END = b""
@@ -78,8 +79,10 @@ def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     # A text's windows start where its run of edges does; the last DEPTH starts before the next text are none.
     starts = np.arange(len(owner)) + owner.astype(np.int64) * DEPTH
     out = np.zeros(len(owner), np.uint64)
-    for place in range(DEPTH + 1):
-        out = out << np.uint64(8) | joined[starts + place]
+    for _ in range(DEPTH + 1):
+        out <<= np.uint64(8)
+        out |= joined[starts]
+        starts += 1
     return out, owner
 
 
@@ -292,7 +295,7 @@ def _scored(total: int, distinct: int):
         keys, found = keys[split:], found[split:]
         counts = WordCounts(known)
         n_tokens, n_known, base, score, sizes = [], [], [], [], []
-        for chunk in chunks(map(lowered, rows.column("text").to_pylist())):
+        for chunk in chunks(map(lowered, rows.column("text").to_pylist()), SCORED_BYTES):
             window, owner = windows(chunk)
             # Sorted with their texts in the low bits, equal windows lie together and need one look-up.
             packed = np.sort(window << np.uint64(64 - WINDOW_BITS) | owner)
