@@ -260,7 +260,7 @@ def window_scores(counts: DataFrame) -> DataFrame:
 def _needed(rows: pa.Table) -> pa.Table:
     """The distinct keys of a block."""
     keys = np.zeros(0, np.int64)
-    for chunk in chunks(map(lowered, rows.column("text").to_pylist())):
+    for chunk in chunks((lowered(text.as_py()) for text in rows.column("text"))):
         keys = np.sort(np.concatenate((keys, counted(chunk)[0])))
         keys = keys[runs(keys)]
     return pa.table({"block": np.full(len(keys), rows.column("block")[0].as_py()), "key": keys})
@@ -269,12 +269,12 @@ def _needed(rows: pa.Table) -> pa.Table:
 class WordCounts(dict):
     """Training counts by word, looked up by ``word_key`` at a word's first use."""
 
-    def __init__(self, by_key: dict[int, float]):
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
         super().__init__()
-        self.by_key = by_key
+        self.keys_in_order, self.counts = keys, counts
 
     def __missing__(self, word: bytes) -> float:
-        self[word] = self.by_key[word_key(word)]
+        self[word] = float(self.counts[np.searchsorted(self.keys_in_order, word_key(word))])
         return self[word]
 
 
@@ -291,11 +291,10 @@ def _scored(total: int, distinct: int):
         order = np.argsort(keys)
         keys, found = keys[order], found[order]
         split = np.searchsorted(keys, 0)
-        known = dict(zip(keys[:split].tolist(), found[:split].tolist()))
+        counts = WordCounts(keys[:split], found[:split])
         keys, found = keys[split:], found[split:]
-        counts = WordCounts(known)
         n_tokens, n_known, base, score, sizes = [], [], [], [], []
-        for chunk in chunks(map(lowered, rows.column("text").to_pylist()), SCORED_BYTES):
+        for chunk in chunks((lowered(text.as_py()) for text in rows.column("text")), SCORED_BYTES):
             window, owner = windows(chunk)
             # Sorted with their texts in the low bits, equal windows lie together and need one look-up.
             packed = np.sort(window << np.uint64(64 - WINDOW_BITS) | owner)
