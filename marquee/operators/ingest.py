@@ -8,10 +8,13 @@ a day of runs, or the whole history) and merges them into:
 - ``history``: one row per source, mode, variant, show date and run;
 - ``city`` and ``chain``: latest breakdowns per source, mode, variant, date;
 - ``show_log_bms`` and ``show_log_district``: latest counts per session;
-- ``variants`` and ``movies``: the shared dimensions of both feeds.
+- ``variants`` and ``movies``: the shared dimensions of both feeds;
+- ``session_log``, if asked for: one log of both feeds' sessions;
+- ``movie_feed_rows``, if asked for: the movie feed's rows as they were
+  counted, from which totals are grouped anew when matches arrive late.
 
-Each run's contribution to a table is stored on its own, and reading a
-table merges them in ``as_of`` order (venue feed first at equal times). So
+What each run says about a table is kept on its own, and the table merges
+the runs in ``as_of`` order (venue feed first at equal times). So
 ingesting runs one at a time, all together, out of order or twice gives the
 same tables, and a run ingested again with more rows leaves nothing of its
 earlier contribution. The staged rows are checkpointed once and feed every
@@ -32,13 +35,17 @@ from marquee.operators import identity, shows, summaries
 from marquee.operators.claims import settle_match_keys
 from marquee.operators.joins import lookup_join
 from marquee.sinks.layouts import LAYOUTS
-from marquee.sinks.warehouse import ORDER, Warehouse
+from marquee.operators.sessions import SESSION_LOG, session_rows
+from marquee.sinks.warehouse import NTH, ORDER, Warehouse
 
 ALL_TABLES = (
     "current_daily", "current_advance", "history", "city", "chain",
     "show_log_bms", "show_log_district", "variants", "movies",
 )
 
+LOGS = frozenset({"show_log_bms", "show_log_district", "session_log"})
+MOVIE_FEED_ROWS = "movie_feed_rows"
+
 RUN_KEY = ("run_id", "source", "table_mode", "as_of", "feed_rank", "date_for", "variant_key")
 
 
@@ -60,11 +67,16 @@ def stage_rows(rows: DataFrame, runs: DataFrame, matches: DataFrame) -> DataFram
     return resolved.withColumn("table_mode", mode)
 
 
-def _put(wh: Warehouse, table: str, rows: DataFrame, runs: DataFrame, *within_run: str) -> None:
-    """Store what ``runs`` say about a table; ``within_run`` orders rows of one run that share a key."""
-    keys, update, keep = LAYOUTS[table]
+def _put(
+    wh: Warehouse, table: str, rows: DataFrame, runs: DataFrame, *within_run: str, also: tuple[str, ...] = ()
+) -> None:
+    """Store what ``runs`` say about a table; ``within_run`` orders rows of one run that share a key.
+
+    The columns ``also`` are kept in the record of what the runs said.
+    """
+    keys, update, keep, _ = LAYOUTS[table]
     order = F.struct("as_of", "feed_rank", F.col("run_id").alias("run"), *within_run).alias(ORDER)
-    wh.put_runs(table, rows.select("run_id", *keys, *keep, *update, order), runs)
+    wh.put_runs(table, rows.select("run_id", *keys, *keep, *update, *also, order), runs)
 
 
 def _summary_changes(staged: DataFrame):
@@ -120,6 +132,12 @@ def merge_show_log(wh: Warehouse, table: str, staged: DataFrame, source: str, ru
     _put(wh, table, log_rows(staged, source).withColumns(stamp), runs)
 
 
+def merge_session_log(wh: Warehouse, staged: DataFrame, runs: DataFrame) -> None:
+    """Sessions of both feeds, with rows beyond the live cutoff."""
+    rows = session_rows(staged.withColumn("live", shows.counts_live()))
+    _put(wh, SESSION_LOG, rows, runs, NTH, also=("table_mode", "live"))
+
+
 def _run_variants(variants: DataFrame) -> DataFrame:
     """Variant dimension rows of each run that produced summaries."""
     by = ["run_id", "as_of", "feed_rank"]
@@ -193,20 +211,26 @@ def ingest_runs(
     if granular_only and aggregates_only:
         raise ValueError("granular_only and aggregates_only exclude each other")
     tables = set(tables)
-    logs = {"show_log_bms", "show_log_district"}
     if granular_only:
-        tables &= logs
+        tables &= LOGS
     if aggregates_only:
-        tables -= logs
+        tables -= LOGS
+    ingest_staged(wh, stage_rows(rows, runs, matches), runs, stored_movies, tables)
+
+
+def ingest_staged(
+    wh: Warehouse, staged: DataFrame, runs: DataFrame, stored_movies: DataFrame, tables: Iterable[str]
+) -> None:
+    """Merge staged rows (``stage_rows``) of complete runs into the requested tables."""
+    tables = set(tables)
     # An intermediate read by two or more outputs is checkpointed once; one
     # read by a single output is left lazy.
     current = bool({"current_daily", "current_advance"} & tables)
     wants_variants = current or bool({"history", "variants", "movies"} & tables)
     # The city breakdown reads the staged rows twice (measures and dominant
     # state, with different columns, so no shuffle is shared between them).
-    staged_readers = wants_variants + 2 * ("city" in tables) + ("chain" in tables) + len(logs & tables)
+    staged_readers = wants_variants + 2 * ("city" in tables) + ("chain" in tables) + len(LOGS & tables)
     variant_readers = 2 * current + len({"history", "variants", "movies"} & tables)
-    staged = stage_rows(rows, runs, matches)
     if staged_readers > 1:
         staged = staged.checkpoint(eager=True)
     variants, cities, chains = _summary_changes(staged)
@@ -225,6 +249,10 @@ def ingest_runs(
         steps.append(lambda: merge_show_log(wh, "show_log_bms", staged, "BMS", runs))
     if "show_log_district" in tables:
         steps.append(lambda: merge_show_log(wh, "show_log_district", staged, "District", runs))
+    if SESSION_LOG in tables:
+        steps.append(lambda: merge_session_log(wh, staged, runs))
+    if MOVIE_FEED_ROWS in tables:
+        steps.append(lambda: wh.put_runs(MOVIE_FEED_ROWS, staged.where(F.col("source") == "District"), runs))
     if "variants" in tables:
         steps.append(lambda: merge_variants(wh, variants, runs))
     if "movies" in tables:
@@ -232,6 +260,29 @@ def ingest_runs(
     run_concurrently(steps)
 
 
+def reconcile_matches(
+    wh: Warehouse, runs: DataFrame, matches: DataFrame, stored_movies: DataFrame, tables: Iterable[str] = ALL_TABLES
+) -> int:
+    """Group stored movie-feed totals anew by ``matches``; returns how many runs that changed.
+
+    Works from the rows that ingests kept in ``movie_feed_rows``. Runs with a
+    row whose variant key changes are counted again from those rows, and what
+    they say replaces what they said before, in every table. Where no key
+    changes, nothing is written.
+    """
+    rows = wh.run_rows(MOVIE_FEED_ROWS)
+    if rows is None:
+        return 0
+    resolved = shows.resolve_variant_keys(rows.withColumnRenamed("variant_key", "_stored_key"), matches)
+    changed = resolved.where(~F.col("variant_key").eqNullSafe(F.col("_stored_key"))).select("run_id").distinct()
+    changed = runs.join(changed, "run_id", "left_semi").checkpoint(eager=True)
+    number = changed.count()
+    if number:
+        again = resolved.drop("_stored_key").join(changed.select("run_id"), "run_id", "left_semi")
+        ingest_staged(wh, again, changed, stored_movies, {*tables, MOVIE_FEED_ROWS})
+    return number
+
+
 def run_concurrently(steps: list) -> None:
     """Run independent table merges as concurrent Spark jobs.
 

@@ -111,15 +111,19 @@ def with_date(rows: DataFrame) -> DataFrame:
     return dated.withColumn("date_for", date_code_to_date(F.col("date_code")))
 
 
-def live_cutoff(rows: DataFrame, minutes: float = LIVE_CUTOFF_MINUTES) -> DataFrame:
-    """Keep rows that count toward live totals.
+def counts_live(minutes: float = LIVE_CUTOFF_MINUTES) -> Column:
+    """Whether a row counts toward live totals.
 
     Daily venue-feed rows count when the show starts at most ``minutes``
     after capture, or has started, or has no minutes; other rows all count.
     """
     daily_venue_feed = (F.col("source") == "BMS") & (F.col("mode") == "daily")
-    keep = ~daily_venue_feed | F.col("mins_left").isNull() | (F.col("mins_left") <= minutes)
-    return rows.where(keep)
+    return ~daily_venue_feed | F.col("mins_left").isNull() | (F.col("mins_left") <= minutes)
+
+
+def live_cutoff(rows: DataFrame, minutes: float = LIVE_CUTOFF_MINUTES) -> DataFrame:
+    """Keep rows that count toward live totals."""
+    return rows.where(counts_live(minutes))
 
 
 def route_by_date(rows: DataFrame, runs: DataFrame) -> DataFrame:

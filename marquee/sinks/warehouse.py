@@ -6,10 +6,11 @@ checkpoint folder) and overwrites only those partitions. Because the write
 reads the checkpoint and not the table, a table is never overwritten by a
 plan that is still reading it.
 
-Tables that capture runs feed are append-only: every ingest adds one folder
-with what its runs say, and touches no other. Readers take each run from the
-last ingest that held it, so a run that is ingested again replaces all it
-said before, and merge the runs.
+Tables that capture runs feed have a record beside them of what each run
+said; a run that is ingested again replaces all it said before. After every
+ingest, the dates that its runs speak of are merged anew from the record and
+overwritten in the table, which has one folder a date. Readers read the
+table alone.
 
 A table without partitions is replaced as a whole: each write makes a new
 version folder, and readers take the newest one that is complete. A write
@@ -34,6 +35,9 @@ VERSION = "version-"
 ORDER = "_order"
 INGEST = "_ingest"
 MARK = "_mark"
+# In the order of a run's rows that share a key: the last of them counts, for kept values too.
+NTH = "nth"
+SAID = "_said"
 
 
 class Warehouse:
@@ -116,14 +120,38 @@ class Warehouse:
         self.write(table, merged.select(*cols), partition_by, reads_table=stored is not None)
 
     def put_runs(self, table: str, rows: DataFrame, runs: DataFrame) -> None:
-        """Add what ``runs`` say about ``table`` (``rows``, with ``run_id``); it replaces what they said before."""
+        """Store what ``runs`` say about ``table`` (``rows``, with ``run_id``); it replaces what they said before."""
         marks = runs.select("run_id").distinct().withColumn(MARK, F.lit(True))
         marked = rows.withColumn(MARK, F.lit(False)).unionByName(marks, allowMissingColumns=True)
-        self.write(table, marked.withColumn(INGEST, F.lit(self._next_version(table))))
+        self.write(table + SAID, marked.withColumn(INGEST, F.lit(self._next_version(table + SAID))))
+        if table in LAYOUTS:
+            self._merge_runs(table, runs)
+
+    def _merge_runs(self, table: str, runs: DataFrame) -> None:
+        """Bring ``table`` up to date with the record, on the dates of which ``runs`` speak now or spoke before."""
+        keys, update, keep, folders = LAYOUTS[table]
+        said = self.run_rows(table)
+        gaps = None
+        if folders:
+            date = F.col(folders[0])
+            record = self.spark.read.parquet(*self._versions(table + SAID)).where(~F.col(MARK))
+            dates = record.join(runs.select("run_id"), "run_id", "left_semi").select(date).distinct()
+            # As many values as the runs have calendar dates.
+            touched = [r[0] for r in dates.collect()]
+            if not touched:
+                touched = [None]
+            said = said.where(date.isin(*touched) | date.isNull())
+            # A row without keys for each folder, so that a date with no rows left is overwritten too.
+            gaps = record.where(date.isin(*touched)).select(*folders).distinct()
+        first = F.col(ORDER).withField(NTH, -F.col(ORDER)[NTH]) if NTH in said.schema[ORDER].dataType.names else F.col(ORDER)
+        merged = keyed_merge(None, said.withColumns({FIRST: first, LAST: F.col(ORDER)}), keys, update, keep).drop(FIRST, LAST)
+        if folders:
+            merged = merged.unionByName(gaps, allowMissingColumns=True).hint("rebalance", *folders)
+        self.write(table, merged, folders, reads_table=False)
 
     def run_rows(self, table: str) -> DataFrame | None:
         """What all runs say about ``table``, with ``run_id``."""
-        ingests = self._versions(table)
+        ingests = self._versions(table + SAID)
         if not ingests:
             return None
         stored = self.spark.read.parquet(*ingests)
@@ -131,15 +159,11 @@ class Warehouse:
         return stored.where(~F.col(MARK)).join(last, ["run_id", INGEST], "left_semi").drop(MARK, INGEST)
 
     def rows(self, table: str) -> DataFrame | None:
-        """The table's current rows; for a table that runs feed, the runs merged in their order.
-
-        Filters on key columns reach the files.
-        """
-        if table not in LAYOUTS:
-            stored = self.read(table)
-            return None if stored is None else stored.drop(FIRST, LAST)
-        said = self.run_rows(table)
-        if said is None:
+        """The table's current rows. Filters on its folders' columns leave the other folders unread."""
+        stored = self.read(table)
+        if stored is None:
             return None
-        ordered = said.withColumns({FIRST: F.col(ORDER), LAST: F.col(ORDER)})
-        return keyed_merge(None, ordered, *LAYOUTS[table]).drop(FIRST, LAST)
+        if table in LAYOUTS and LAYOUTS[table].folders:
+            keys, _, _, folders = LAYOUTS[table]
+            return stored.where(F.col(next(k for k in keys if k not in folders)).isNotNull())
+        return stored.drop(FIRST, LAST)
