@@ -16,7 +16,6 @@ import calendar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.clock import date_code_to_date
 from marquee.functions.text import utrim
 from marquee.operators.ranking import rank_within
 from marquee.operators.shows import keep_one
@@ -106,7 +105,7 @@ def recently_active_venues(
     absent = registry.join(diff.where(F.col("change") == "absent"), "venue_code", "left_semi")
     names = absent.select("venue_name").where(F.col("venue_name") != "").distinct()
     recent = show_rows.where(
-        (F.col("source") == "BMS") & (date_code_to_date(F.col("date_code")) >= F.lit(since))
+        (F.col("source") == "BMS") & (F.col("date_code") >= since.strftime("%Y%m%d"))
     ).select(F.col("venue").alias("venue_name"))
     # The names (registry-sized) are broadcast to the fact rows; the distinct
     # names that remain are aggregated map-side, so a busy venue never piles
@@ -144,14 +143,13 @@ def recover_registry(registry: DataFrame, discovered: DataFrame, as_of: dt.date)
 
 
 def target_cities(city_catalog: DataFrame, states: Sequence[str] = TARGET_STATES) -> DataFrame:
-    """Venue-feed catalog cities of the given states (exact text), one row per slug."""
-    picked = city_catalog.where(
+    """Venue-feed catalog records of the given states (exact text). A slug may have several."""
+    return city_catalog.where(
         (F.col("catalog") == "A")
         & F.col("state_name").isin(*states)
         & F.col("region_slug").isNotNull()
         & (F.col("region_slug") != "")
-    )
-    return picked.groupBy("region_slug").agg(F.min("region_name").alias("region_name"), F.min("state_name").alias("state_name"))
+    ).select("region_slug", "region_name", "state_name")
 
 
 def venue_rows(registry: DataFrame, as_of: dt.date) -> DataFrame:

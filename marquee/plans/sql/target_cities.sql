@@ -1,4 +1,2 @@
-WITH a AS (SELECT * FROM city_catalog WHERE catalog = 'A')
-SELECT region_slug, min(region_name) AS region_name, min(state_name) AS state_name FROM a
-WHERE state_name IN ('Andhra Pradesh', 'Telangana') AND region_slug IS NOT NULL AND region_slug <> ''
-GROUP BY region_slug
+SELECT region_slug, region_name, state_name FROM city_catalog
+WHERE catalog = 'A' AND state_name IN ('Andhra Pradesh', 'Telangana') AND region_slug <> ''

@@ -74,16 +74,28 @@ def first_char(body: Column) -> Column:
     return F.regexp_extract(body, FIRST_CHAR_PATTERN, 1)
 
 
-def _parsed_ok(parsed: Column) -> Column:
-    return parsed.isNotNull() & parsed[BAD].isNull()
+def is_json(text: Column, first: str | None = None) -> Column:
+    """Whether ``text`` is one whole JSON value, and begins with ``first`` if given, whatever it holds.
+
+    Spark's JSON functions ignore what follows a complete value. Put inside
+    an array and inside an object, a text with anything behind its value
+    can't be valid in both.
+    """
+    in_array = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(S), {"allowSingleQuotes": "false"})) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"":'), text, F.lit("}")))) == 1
+    begins = F.lit(True) if first is None else first_char(text) == first
+    return F.coalesce(begins & in_array & in_object, F.lit(False))
 
 
 def parse_venue_payloads(payloads: DataFrame) -> DataFrame:
-    """Add ``parsed`` and ``status``: bad_body unless the trimmed body is a JSON object."""
+    """Add ``parsed`` and ``status``: bad_body unless the trimmed body is a JSON object.
+
+    An object of another shape than expected is ok and has no shows.
+    """
     body = F.col("body")
     parsed = F.when(first_char(body) == "{", F.from_json(body, VENUE_BODY, PARSE_OPTIONS))
     df = payloads.withColumn("parsed", parsed)
-    status = F.when(_parsed_ok(F.col("parsed")), F.lit("ok")).otherwise(F.lit("bad_body"))
+    status = F.when(is_json(body, "{"), F.lit("ok")).otherwise(F.lit("bad_body"))
     return df.withColumn("status", status)
 
 
@@ -101,7 +113,7 @@ def parse_movie_pages(pages: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("http_status") == 404, F.lit("not_found"))
         .when(F.col("http_status") != 200, F.lit("http_error"))
-        .when(_parsed_ok(F.col("parsed")), F.lit("ok"))
+        .when(is_json(text), F.lit("ok"))
         .otherwise(F.lit("bad_body"))
     )
     return df.withColumn("status", status)
@@ -114,7 +126,7 @@ def parse_catalog_payloads(payloads: DataFrame) -> DataFrame:
     df = payloads.withColumn("parsed", parsed)
     status = (
         F.when(F.col("http_status") != 200, F.lit("http_error"))
-        .when(_parsed_ok(F.col("parsed")), F.lit("ok"))
+        .when(is_json(body, "{"), F.lit("ok"))
         .otherwise(F.lit("bad_body"))
     )
     return df.withColumn("status", status)

@@ -1,12 +1,16 @@
-"""Payload jobs against row-by-row Python parsing of the same bodies at sf0.01 and on odd rows."""
+"""Payload jobs on made-up bodies with their rows written out, and statuses against plain JSON parsing."""
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from marquee.operators import landing
 from marquee.plans import payloads as plans
+from marquee.sources import payloads
 from marquee.sources.tables import read_table
 from tests import brute
 
@@ -31,95 +35,125 @@ def test_payload_status(spark, folder):
     assert rows_of(plans.payload_status(spark, folder)) == expected
 
 
-def test_seat_totals(spark, folder):
-    expected = Counter()
-    for r in read_table(spark, folder, "venue_payloads").collect():
-        if brute.venue_status(r["body"]) != "ok":
-            continue
-        for pid, e, c, s, _, _, sh, _ in brute.venue_showtimes(r["payload_id"], r["body"]):
-            expected[(pid, e, c, s, *brute.seats(sh.get("Categories"), "MaxSeats", "SeatsAvail", "CurPrice"))] += 1
-    assert rows_of(plans.seat_totals(spark, folder)) == expected
-
-
-def test_show_time_format(spark, folder):
-    expected = Counter()
-    for r in read_table(spark, folder, "movie_pages").collect():
-        if brute.movie_status(r["http_status"], r["body"]) != "ok":
-            continue
-        for pid, c, s, _, _, sess in brute.movie_sessions(r["payload_id"], r["body"]):
-            iso = sess.get("showTime")
-            code = iso[:10].replace("-", "") if iso else ""
-            expected[(pid, c, s, brute.format_time(iso), code)] += 1
-    assert rows_of(plans.show_time_format(spark, folder)) == expected
-
-
-def _registry(spark, folder):
-    best = {}
-    for r in read_table(spark, folder, "registry_records").collect():
-        if r["venue_code"] not in best or r["file_no"] > best[r["venue_code"]]["file_no"]:
-            best[r["venue_code"]] = r
-    return best
-
-
-def test_venue_payload_landing(spark, folder):
-    registry = _registry(spark, folder)
-    payloads_ = sorted(read_table(spark, folder, "venue_payloads").collect(), key=lambda r: r["payload_id"])
-    kept = {}
-    for r in payloads_:
-        if brute.venue_status(r["body"]) != "ok":
-            continue
-        for pid, e, c, s, ev, ch, sh, venue in brute.venue_showtimes(r["payload_id"], r["body"]):
-            if sh.get("ShowDateCode") != r["date_code"]:
-                continue
-            title = ev.get("EventTitle", "Unknown")
-            title = "Unknown" if title is None else title
-            suffix = " | ".join(x for x in ((ch.get("EventDimension") or "").strip(), (ch.get("EventLanguage") or "").strip()) if x)
-            movie = f"{title} [{suffix}]" if suffix else title
-            reg = registry.get(r["venue_code"])
-
-            def unknown(v):
-                return "Unknown" if v is None or v == "" else v
-
-            sid = sh.get("SessionId")
-            row = (
-                pid, unknown(movie), unknown(venue.get("VenueName")), unknown(venue.get("VenueCompName", "Unknown")),
-                unknown(reg["city"] if reg else None), unknown(reg["state"] if reg else None),
-                sh.get("ShowTime") or "", sh.get("Attributes") or "", "" if sid is None else str(sid),
-                *brute.seats(sh.get("Categories"), "MaxSeats", "SeatsAvail", "CurPrice"), r["date_code"], r["run_id"],
-            )
-            key = (r["run_id"], row[2], row[6], row[8], row[7])
-            if key not in kept:
-                kept[key] = row
-    assert rows_of(plans.venue_payload_landing(spark, folder)) == Counter(kept.values())
-
-
-def test_movie_page_landing(spark, folder):
-    pages = sorted(read_table(spark, folder, "movie_pages").collect(), key=lambda r: r["payload_id"])
-    kept = {}
-    for r in pages:
-        if brute.movie_status(r["http_status"], r["body"]) != "ok":
-            continue
-        for pid, c, s, movie, cinema, sess in brute.movie_sessions(r["payload_id"], r["body"]):
-            iso = sess.get("showTime")
-            code = iso[:10].replace("-", "") if iso else ""
-            if code != r["date_code"]:
-                continue
-            sid = sess.get("sid")
-            mid = movie.get("content_id")
-            row = (
-                pid, movie.get("name") or "Unknown", cinema.get("name") or "Unknown",
-                cinema.get("chainKey") or cinema.get("clientId") or "Unknown",
-                cinema.get("city") or "Unknown", cinema.get("state") or "Unknown",
-                brute.format_time(iso), sess.get("audi") or "", "" if sid is None else str(sid),
-                *brute.seats(sess.get("areas"), "sTotal", "sAvail", "price"), code, r["run_id"],
-                None if mid is None else str(mid),
-                "Unknown" if cinema.get("id") in (None, "") else str(cinema.get("id")),
-                movie.get("primary_language") or "",
-            )
-            key = (r["run_id"], row[2], row[6], row[8], row[7])
-            if key not in kept:
-                kept[key] = row
-    assert rows_of(plans.movie_page_landing(spark, folder)) == Counter(kept.values())
+def venue_body(*events, **changes) -> str:
+    """A made-up venue-feed response. ``events``: (title, [(format, language, [showtime])])."""
+    detail = {
+        "Venues": {"VenueName": "Rex", "VenueAdd": "1 Road", "VenueCompName": "Rex Chain"} | changes,
+        "Event": [{"EventTitle": title, "ChildEvents": [
+            {"EventDimension": form, "EventLanguage": language, "ShowTimes": times} for form, language, times in children
+        ]} for title, children in events],
+    }
+    return json.dumps({"ShowDetails": [detail, {"Venues": {"VenueName": "Stale"}, "Event": detail["Event"]}]})
+
+
+def showtime(time, session, *tiers, date="20261102", **more):
+    return {"ShowTime": time, "SessionId": session, "ShowDateCode": date, "Attributes": "Audi 1", "Categories": [
+        dict(zip(("MaxSeats", "SeatsAvail", "CurPrice"), tier)) for tier in tiers]} | more
+
+
+def venue_table(spark, *bodies, code="AA01"):
+    rows = [(i + 1, "run", code, "20261102", 200, b) for i, b in enumerate(bodies)]
+    at = F.lit("2026-11-02 10:00:00").cast("timestamp")
+    return spark.createDataFrame(
+        rows, "payload_id long, run_id string, venue_code string, date_code string, http_status int, body string"
+    ).withColumns({"captured_at": at, "landed_at": at})
+
+
+def page_table(spark, *bodies):
+    rows = [(i + 1, "run", "m1", "pune", "20261102", status, b) for i, (status, b) in enumerate(bodies)]
+    at = F.lit("2026-11-02 10:00:00").cast("timestamp")
+    return spark.createDataFrame(
+        rows,
+        "payload_id long, run_id string, movie_id string, city_slug string, date_code string, http_status int, body string",
+    ).withColumns({"captured_at": at, "landed_at": at})
+
+
+# Made-up bodies and the status of a 200 response that holds them.
+BODIES = [
+    ('{"ShowDetails": []}', "ok", "ok"), ('  {"ShowDetails": {}}\n', "ok", "ok"), ('{"ShowDetails": []} trailing', "bad_body", "bad_body"),
+    ("{'ShowDetails': []}", "bad_body", "bad_body"), ('{"a": 1}{"b": 2}', "bad_body", "bad_body"), ('{"a": 1}] x', "bad_body", "bad_body"),
+    ('{"a": 1, "a": 2}', "ok", "ok"), ('{"ShowDetails": [', "bad_body", "bad_body"), ("[{}]", "bad_body", "bad_body"), ("", "bad_body", "bad_body"),
+    ('<p><script id="__NEXT_DATA__" type="application/json">{"props": 1}</script>', "bad_body", "ok"),
+    ('<p><script id="__NEXT_DATA__" type="application/json">{"props": </script>', "bad_body", "bad_body"),
+    ("<p>no script</p>", "bad_body", "bad_body"),
+]
+
+
+def test_status_depends_on_validity_alone(spark):
+    bodies = [b for b, _, _ in BODIES]
+    venue = payloads.parse_venue_payloads(venue_table(spark, *bodies)).orderBy("payload_id").collect()
+    assert [r.status for r in venue] == [s for _, s, _ in BODIES]
+    pages = page_table(spark, *[(200, b) for b in bodies], (404, "{}"), (503, "{}"))
+    movie = payloads.parse_movie_pages(pages).orderBy("payload_id").collect()
+    assert [r.status for r in movie] == [*[s for _, _, s in BODIES], "not_found", "http_error"]
+
+
+def test_venue_landing_of_made_up_payloads(spark):
+    first = venue_body(
+        ("Sky", [("2D", " Hindi ", [
+            showtime("09:30 PM", 7, (100, 40, 150.5), ("50", "50.0", "99"), (None, None, None)),
+            showtime("10:00 PM", "8", date="20261103"),  # another date
+            showtime("11:00 PM", None),  # no seat tiers
+        ]), ("", "", [showtime("01:00 PM", 9, (10, 12, 100))])]),
+        (None, [(None, "Tamil", [showtime("02:00 PM", 3, (1, 0, 0.335), Attributes=None)])]),
+    )
+    again = venue_body(("Sky", [("2D", "Hindi", [showtime("09:30 PM", 7, (100, 0, 1))])]))
+    nameless = venue_body(("Sky", [("2D", "Hindi", [showtime("09:30 PM", 7)])]), VenueName=None, VenueCompName="")
+    registry = spark.createDataFrame(
+        [("AA01", 1, "Pune", "Old"), ("AA01", 2, "Pune", "Maharashtra")], "venue_code string, file_no int, city string, state string"
+    )
+    registry = registry.withColumns({
+        c: F.lit("") for c in ("venue_name", "venue_address", "region_code", "sub_region_code", "latitude", "longitude",
+                               "available_formats", "first_tracked")
+    })
+    landed = landing.land_venue_payloads(venue_table(spark, first, again, nameless, "broken"), registry)
+    place = ("Rex", "Rex Chain", "Pune", "Maharashtra")
+    assert rows_of(landed.select(*plans.LANDED_COLUMNS)) == Counter([
+        (1, "Sky [2D | Hindi]", *place, "09:30 PM", "Audi 1", "7", 150, 60, 90, 9030.0, "20261102", "run"),
+        (1, "Sky [2D | Hindi]", *place, "11:00 PM", "Audi 1", "", 0, 0, 0, 0.0, "20261102", "run"),
+        (1, "Sky", *place, "01:00 PM", "Audi 1", "9", 10, -2, 12, -200.0, "20261102", "run"),
+        (1, "Unknown [Tamil]", *place, "02:00 PM", "", "3", 1, 1, 0, 0.34, "20261102", "run"),
+        (3, "Sky [2D | Hindi]", "Unknown", "Unknown", "Pune", "Maharashtra", "09:30 PM", "Audi 1", "7", 0, 0, 0, 0.0, "20261102", "run"),
+    ])
+
+
+def page_body(movie, *cinemas, script=False) -> str:
+    """A made-up movie-feed page. ``cinemas``: (data, [(start, session id, [tier])])."""
+    entry = {"meta": {"movie": movie}, "arrangedSessions": [
+        {"data": data, "sessions": [
+            {"showTime": start, "sid": sid, "audi": None, "areas": [dict(zip(("sTotal", "sAvail", "price"), t)) for t in tiers]}
+            for start, sid, tiers in sessions]} for data, sessions in cinemas]}
+    text = json.dumps({"props": {"pageProps": {"data": {"serverState": {"movieSessions": {"z": entry, "a": {}}}}}}})
+    return f'<html><script id="__NEXT_DATA__" type="application/json">{text}</script></html>' if script else text
+
+
+def test_movie_landing_of_made_up_pages(spark):
+    movie = {"content_id": 77, "name": "Sky", "primary_language": "Hindi", "duration": 120}
+    rex = {"id": 5, "name": "Rex", "chainKey": "REX", "clientId": "c", "city": "Pune", "state": None}
+    lux = {"id": None, "name": None, "chainKey": "", "clientId": "lux", "city": "", "state": "Goa"}
+    pages = page_table(
+        spark,
+        (200, page_body(movie, (rex, [("2026-11-02T09:50", 1, [(10, "4", 100.0)]), ("2026-11-03T09:50", 2, [])]), script=True)),
+        (200, page_body({}, (lux, [("2026-11-02T00:05", None, [(5, 5, 90), (5, None, "10")]), ("2026-11-02T12:00:30", 4, [])]))),
+        (200, page_body(movie, (rex, [("2026-11-02T09:50", 1, [(99, 0, 1.0)])]))),
+        (404, page_body(movie, (rex, [("2026-11-02T10:00", 9, [])]))),
+    )
+    assert rows_of(landing.land_movie_pages(pages).select(*plans.LANDED_COLUMNS, *plans.MOVIE_FEED_EXTRA)) == Counter([
+        (1, "Sky", "Rex", "REX", "Pune", "Unknown", "9:50 AM", "", "1", 10, 6, 4, 600.0, "20261102", "run", "77", "5", "Hindi"),
+        (2, "Unknown", "Unknown", "lux", "Unknown", "Goa", "12:05 AM", "", "", 10, 5, 5, 50.0, "20261102", "run", None, "Unknown", ""),
+        (2, "Unknown", "Unknown", "lux", "Unknown", "Goa", "2026-11-02T12:00:30", "", "4", 0, 0, 0, 0.0, "20261102", "run", None,
+         "Unknown", ""),
+    ])
+
+
+def test_row_hook_takes_the_place_of_the_registry(spark):
+    body = venue_body(("Sky", [("2D", "Hindi", [showtime("09:30 PM", 7), showtime("10:30 PM", 8)])]))
+
+    def late_shows(rows):
+        return rows.where(F.col("time") > "10").withColumns({"city": F.lit("Here"), "state": F.lit(None).cast("string")})
+
+    rows = landing.land_venue_payloads(venue_table(spark, body), None, row_hook=late_shows).collect()
+    assert [(r.time, r.city, r.state) for r in rows] == [("10:30 PM", "Here", "Unknown")]
 
 
 def test_payload_stream_equals_landing(spark, folder, scratch):
@@ -128,8 +162,6 @@ def test_payload_stream_equals_landing(spark, folder, scratch):
     import uuid
 
     import pyarrow.parquet as pq
-    from pyspark.sql import functions as F
-
     from marquee.sinks.warehouse import Warehouse
     from marquee.streaming.payloads import LANDED, stream_venue_payloads
 

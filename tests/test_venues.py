@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 from collections import Counter
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from marquee.operators import venues
 from marquee.plans import venues as plans
+from marquee.sources import payloads
 from marquee.sources.tables import read_table
-from tests import brute
 
 FIELDS = ("venue_name", "venue_address", "city", "state", "region_code", "sub_region_code", "latitude", "longitude",
           "available_formats")
@@ -29,43 +31,10 @@ def registry(spark, folder):
     return best
 
 
-def text(v):
-    return v if isinstance(v, str) else json.dumps(v)
-
-
 def crawl(spark, folder, run_id, slugs=None):
-    names = {}
-    for r in read_table(spark, folder, "city_catalog").collect():
-        if r["catalog"] == "A":
-            prev = names.get(r["region_slug"], (None, None))
-            names[r["region_slug"]] = tuple(
-                max([x for x in (p, n) if x is not None], default=None) for p, n in zip(prev, (r["region_name"], r["state_name"]))
-            )
-    found = {}
-    rows = sorted(read_table(spark, folder, "catalog_payloads").collect(), key=lambda r: r["payload_id"])
-    for r in rows:
-        if r["run_id"] != run_id or brute.catalog_status(r["http_status"], r["body"]) != "ok":
-            continue
-        if slugs is not None and r["city_slug"] not in slugs:
-            continue
-        try:
-            venues = json.loads(r["body"])["cinemas"]["BookMyShow"]["aiVN"]["venues"] or []
-        except (KeyError, TypeError):
-            continue
-        city_name, state_name = names.get(r["city_slug"], (None, None))
-        for v in venues:
-            code = v.get("VenueCode")
-            if not code:
-                continue
-            found[code] = {
-                "venue_code": code, "venue_name": v.get("VenueName") or "", "venue_address": v.get("VenueAddress") or "",
-                "city": v.get("City") or city_name, "state": v.get("State") or state_name,
-                "region_code": v.get("RegionCode") or "", "sub_region_code": v.get("SubRegionCode") or "",
-                "latitude": "0" if v.get("VenueLatitude") is None else text(v.get("VenueLatitude")),
-                "longitude": "0" if v.get("VenueLongitude") is None else text(v.get("VenueLongitude")),
-                "available_formats": v.get("AvailableFormats") or "",
-            }
-    return found
+    """Venues found by a crawl, as input for the refresh rules."""
+    cities = None if slugs is None else spark.createDataFrame([(x,) for x in sorted(slugs)], "region_slug string")
+    return {r["venue_code"]: r.asDict() for r in plans.discovered(spark, folder, run_id, cities).collect()}
 
 
 def latest(spark, folder):
@@ -88,10 +57,44 @@ def refresh_parts(spark, folder):
     return run_id, as_of, reg, found, absent, active, prunable
 
 
-def test_catalog_venues(spark, folder):
-    found = crawl(spark, folder, latest(spark, folder))
-    got = {r["venue_code"]: r.asDict() for r in plans.catalog_venues(spark, folder).collect()}
-    assert got == found
+def test_catalog_venues(spark):
+    """Made-up crawl answers: the last record of a code wins, and gaps take the crawled city's name and state."""
+    north = '''{"cinemas": {"BookMyShow": {"aiVN": {"venues": [
+        {"VenueCode": "AA01", "VenueName": "Old Rex", "City": "Pune", "State": "Maharashtra"},
+        {"VenueCode": "", "VenueName": "No code"},
+        {"VenueCode": "BB02", "VenueName": "Lux: Mall", "City": "", "VenueLatitude": 17.5, "VenueLongitude": "78.1",
+         "RegionCode": "HYD", "SubRegionCode": "HY", "VenueAddress": "1 Road", "AvailableFormats": "2D,3D"}]}}}}'''
+    south = '{"cinemas": {"BookMyShow": {"aiVN": {"venues": [{"VenueCode": "AA01", "VenueName": "New Rex"}]}}}}'
+    landed = spark.createDataFrame(
+        [(1, "r", "hyd", 200, north), (2, "r", "che", 200, south), (3, "r", "che", 200, "{}"), (4, "r", "che", 500, north),
+         (5, "r", "che", 200, south + " x")],
+        "payload_id long, run_id string, city_slug string, http_status int, body string",
+    ).withColumn("captured_at", F.lit("2026-11-02").cast("timestamp"))
+    cities = spark.createDataFrame(
+        [("hyd", "Hyderabad", "Telangana", "A"), ("che", "Chennai", "Tamil Nadu", "A"), ("che", "Other", "Other", "B")],
+        "region_slug string, region_name string, state_name string, catalog string",
+    )
+    found = venues.catalog_venues(payloads.catalog_entries(payloads.parse_catalog_payloads(landed)), cities)
+    assert sorted(tuple(r) for r in found.select("venue_code", *FIELDS).collect()) == [
+        ("AA01", "New Rex", "", "Chennai", "Tamil Nadu", "", "", "0", "0", ""),
+        ("BB02", "Lux: Mall", "1 Road", "Hyderabad", "Telangana", "HYD", "HY", "17.5", "78.1", "2D,3D"),
+    ]
+
+
+def test_target_cities_keep_every_record(spark):
+    """Made-up catalog: one slug in both target states, under two names, and near misses."""
+    rows = [("a", "One", "Telangana", "A"), ("a", "Two", "Telangana", "A"), ("a", None, "Andhra Pradesh", "A"),
+            ("b", "B", "Telangana ", "A"), ("", "C", "Telangana", "A"), ("d", "D", "Telangana", "B"), ("a", "E", "Kerala", "A")]
+    catalog = spark.createDataFrame(rows, "region_slug string, region_name string, state_name string, catalog string")
+    assert {tuple(r) for r in venues.target_cities(catalog).collect()} == {r[:3] for r in rows[:3]}
+
+
+def test_refresh_counts_add_up(spark, folder):
+    _, _, reg, found, absent, _, prunable = refresh_parts(spark, folder)
+    new = len(set(found) - set(reg))
+    assert [tuple(r) for r in plans.refresh_counts(spark, folder).collect()] == [
+        (new, len(absent), len(absent) - len(prunable), len(prunable))
+    ]
 
 
 def test_refresh_steps(spark, folder):
