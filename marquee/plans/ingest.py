@@ -13,10 +13,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import ingest, merges, shows
+from marquee.operators import ingest, landing, merges, shows
+from marquee.operators.sessions import SESSION_LOG
 from marquee.session import new_job_folder
 from marquee.sinks.warehouse import Warehouse
-from marquee.sources.tables import capture_runs, movie_matches, read_table, show_rows
+from marquee.sources.tables import capture_runs, movie_matches, read_payloads, read_table, show_rows
 
 CURRENT_COLUMNS = (
     "variant_key", "date_for", "shows", "gross", "sold", "total_seats", "venues", "fastfilling", "housefull",
@@ -41,6 +42,39 @@ def replay(
     return wh
 
 
+def current_tables(wh: Warehouse) -> DataFrame:
+    """Both current tables, tagged by feed and mode."""
+    daily, advance = (
+        wh.rows(table).select("source", F.lit(mode).alias("mode"), *CURRENT_COLUMNS)
+        for mode, table in (("daily", "current_daily"), ("advance", "current_advance"))
+    )
+    return daily.unionByName(advance)
+
+
+def raw_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Take both feeds' raw payloads into every stored table; the current tables.
+
+    Payloads that fail a check go to the quarantine table with their status.
+    """
+    wh = Warehouse(spark, new_job_folder(spark, "raw-ingest"))
+    ingest_payloads(
+        wh, read_payloads(spark, folder, "venue_payloads"), read_payloads(spark, folder, "movie_pages"),
+        read_table(spark, folder, "registry_records"), capture_runs(spark, folder), movie_matches(spark, folder),
+        read_table(spark, folder, "stored_movies"),
+    )
+    return current_tables(wh)
+
+
+def ingest_payloads(
+    wh: Warehouse, venue_payloads: DataFrame, movie_pages: DataFrame, registry: DataFrame, runs: DataFrame,
+    matches: DataFrame, stored_movies: DataFrame,
+) -> None:
+    """Ingest the payloads of complete runs. Ingesting them again, with or without late ones, is safe."""
+    rows = landing.payload_show_rows(venue_payloads, movie_pages, registry, runs)
+    ingest.ingest_runs(wh, rows, runs, matches, stored_movies, (*ingest.ALL_TABLES, SESSION_LOG))
+    landing.quarantine_payloads(wh, {"venue": venue_payloads, "movie": movie_pages})
+
+
 def _venue_feed(mode: str) -> Column:
     return (F.col("feed") == "venue_feed") & (F.col("mode") == mode)
 
