@@ -8,7 +8,7 @@ the single-table jobs write only their own.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from marquee.operators import ingest, landing, merges, shows
 from marquee.operators.sessions import SESSION_LOG
 from marquee.session import new_job_folder
 from marquee.sinks.warehouse import Warehouse
+from marquee.sources.files import INGEST_ROW, read_whole_arrays
 from marquee.sources.tables import capture_runs, movie_matches, read_payloads, read_table, show_rows
 
 CURRENT_COLUMNS = (
@@ -75,6 +76,15 @@ def ingest_payloads(
     landing.quarantine_payloads(wh, {"venue": venue_payloads, "movie": movie_pages})
 
 
+def ingest_combined_files(
+    wh: Warehouse, paths: Sequence[str], runs: DataFrame, matches: DataFrame, stored_movies: DataFrame
+) -> None:
+    """Load finished combined files; a broken one stops the load before any table changes."""
+    rows = read_whole_arrays(wh.spark, paths, INGEST_ROW, strict=True).drop("file_path", "array_pos")
+    loaded = runs.join(rows.select("run_id").distinct(), "run_id", "left_semi")
+    ingest.ingest_runs(wh, rows, loaded, matches, stored_movies, (*ingest.ALL_TABLES, SESSION_LOG))
+
+
 def _venue_feed(mode: str) -> Column:
     return (F.col("feed") == "venue_feed") & (F.col("mode") == mode)
 

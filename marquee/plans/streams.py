@@ -9,7 +9,7 @@ from marquee.plans.ingest import CURRENT_COLUMNS
 from marquee.session import new_job_folder
 from marquee.sinks.warehouse import Warehouse
 from marquee.sources.tables import capture_runs, movie_matches, read_table, table_path
-from marquee.streaming.payloads import LANDED, stream_venue_payloads
+from marquee.streaming.payloads import MOVIE_FEED, Feed, stream_payloads, venue_feed
 from marquee.streaming.shows import stream_show_rows
 
 
@@ -24,14 +24,18 @@ def show_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return wh.rows("current_daily").where(F.col("source") == "BMS").select(*CURRENT_COLUMNS)
 
 
+def _landed_stream(spark: SparkSession, folder: str, table: str, feed: Feed) -> DataFrame:
+    wh = Warehouse(spark, new_job_folder(spark, "stream"))
+    path = table_path(folder, table)
+    stream_payloads(spark, path, spark.read.parquet(path).schema, wh, feed)
+    return wh.rows(feed.landed).select(*feed.columns)
+
+
 def venue_payload_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream venue-feed payloads into landed show rows; the final landed rows."""
-    wh = Warehouse(spark, new_job_folder(spark, "stream"))
-    schema = spark.read.parquet(table_path(folder, "venue_payloads")).schema
-    stream_venue_payloads(
-        spark, table_path(folder, "venue_payloads"), schema, wh, read_table(spark, folder, "registry_records")
-    )
-    return wh.rows(LANDED).select(
-        "payload_id", "movie", "venue", "chain", "city", "state", "time", "audi", "session_id",
-        "total_seats", "sold", "available", "gross", "date_code", "run_id",
-    )
+    return _landed_stream(spark, folder, "venue_payloads", venue_feed(read_table(spark, folder, "registry_records")))
+
+
+def movie_page_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream movie-feed pages into landed show rows; the final landed rows."""
+    return _landed_stream(spark, folder, "movie_pages", MOVIE_FEED)

@@ -88,7 +88,8 @@ class Warehouse:
             rows.write.mode("overwrite").parquet(f"{self.path(table)}/{VERSION}{self._next_version(table):010d}")
             return
         cut = rows.checkpoint(eager=True) if reads_table else rows
-        writer = cut.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Few files a folder, and a large folder's rows over several tasks.
+        writer = cut.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partition_by).parquet(self.path(table))
 
     def merge(
@@ -146,7 +147,7 @@ class Warehouse:
         first = F.col(ORDER).withField(NTH, -F.col(ORDER)[NTH]) if NTH in said.schema[ORDER].dataType.names else F.col(ORDER)
         merged = keyed_merge(None, said.withColumns({FIRST: first, LAST: F.col(ORDER)}), keys, update, keep).drop(FIRST, LAST)
         if folders:
-            merged = merged.unionByName(gaps, allowMissingColumns=True).hint("rebalance", *folders)
+            merged = merged.unionByName(gaps, allowMissingColumns=True)
         self.write(table, merged, folders, reads_table=False)
 
     def run_rows(self, table: str) -> DataFrame | None:

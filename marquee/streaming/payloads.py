@@ -1,67 +1,100 @@
-"""Streaming landing of venue-feed payloads into show rows.
-
-Each micro-batch of payloads is flattened, enriched and defaulted, then
-merged into the landed table keyed by run and screening, keeping the row
-that comes first in payload order (payload id, then positions). A payload
-that lands late therefore takes the place it would have had in a batch
-run, and a replayed batch changes nothing. Payloads that fail a check are
-merged into a quarantine table with their status.
+"""Streaming landing of both feeds' payloads into show rows.
+
+Each micro-batch of payloads is flattened and defaulted, then merged into the
+feed's landed table keyed by run and screening, keeping the row that comes
+first in payload order (payload id, then positions). A payload that lands
+late therefore takes the place it would have had in a batch run, and a
+replayed batch changes nothing. Payloads that fail a check are merged into a
+quarantine table with their status. The tables have one folder a run, and a
+batch rewrites only the runs that it holds payloads of.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from types import MappingProxyType
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import shows
-from marquee.operators.landing import VENUE_PAYLOAD_ORDER, enrich_venue_geo
+from marquee.operators.landing import MOVIE_PAGE_ORDER, VENUE_PAYLOAD_ORDER, enrich_venue_geo
 from marquee.operators.merges import CHANGE_TIE, FIRST, LAST, order_struct
 from marquee.sinks.warehouse import Warehouse
 from marquee.sources import payloads
 from marquee.sources.tables import spread, stream_path
 
-LANDED = "venue_show_rows"
-QUARANTINE = "venue_quarantine"
 ROW_COLUMNS = (
     "payload_id", "movie", "venue", "chain", "city", "state", "time", "audi", "session_id",
-    "total_seats", "sold", "available", "gross", "date_code", "run_id", "event_pos", "child_pos", "show_pos",
+    "total_seats", "sold", "available", "gross", "date_code", "run_id",
 )
 
 
-def land_batch(wh: Warehouse, parsed: DataFrame, registry: DataFrame) -> None:
-    """Merge one batch of parsed payloads into the landed rows and the quarantine."""
+class Feed(NamedTuple):
+    """How one feed's payloads become rows, and where they go."""
+
+    name: str
+    parse: Callable[[DataFrame], DataFrame]
+    flatten: Callable[[DataFrame], DataFrame]
+    columns: tuple[str, ...]
+    order: tuple[str, ...]
+
+    @property
+    def landed(self) -> str:
+        return f"{self.name}_show_rows"
+
+    @property
+    def quarantine(self) -> str:
+        return f"{self.name}_quarantine"
+
+
+def venue_feed(registry: DataFrame) -> Feed:
+    """The venue feed, with city and state from ``registry``."""
+    def flatten(parsed: DataFrame) -> DataFrame:
+        return shows.normalize_show_rows(enrich_venue_geo(payloads.flatten_venue_feed(parsed), registry))
+
+    return Feed("venue", payloads.parse_venue_payloads, flatten, ROW_COLUMNS, VENUE_PAYLOAD_ORDER)
+
+
+MOVIE_FEED = Feed(
+    "movie", payloads.parse_movie_pages, payloads.flatten_movie_feed,
+    (*ROW_COLUMNS, "district_movie_id", "district_venue_id", "language"), MOVIE_PAGE_ORDER,
+)
+
+
+def land_batch(wh: Warehouse, parsed: DataFrame, feed: Feed) -> None:
+    """Merge one batch of parsed payloads into the feed's landed rows and quarantine."""
     bad = parsed.where(F.col("status") != "ok").select("payload_id", "run_id", "status", "landed_at")
     o = order_struct("payload_id", tie=CHANGE_TIE)
-    wh.merge(QUARANTINE, bad.withColumns({FIRST: o, LAST: o}), ["payload_id"], ["status", "run_id", "landed_at"])
-    rows = shows.normalize_show_rows(enrich_venue_geo(payloads.flatten_venue_feed(parsed), registry))
-    order = order_struct(*VENUE_PAYLOAD_ORDER, tie=CHANGE_TIE)
-    keyed = rows.select(*ROW_COLUMNS).withColumns({FIRST: order, LAST: order})
+    wh.merge(
+        feed.quarantine, bad.withColumns({FIRST: o, LAST: o}), ["run_id", "payload_id"], ["status", "landed_at"],
+        partition_by=["run_id"],
+    )
+    order = order_struct(*feed.order, tie=CHANGE_TIE)
+    keyed = feed.flatten(parsed).select(*feed.columns, order.alias(FIRST), order.alias(LAST))
     keys = ["run_id", *shows.SCREENING_KEY]
-    keep = [c for c in ROW_COLUMNS if c not in keys]
-    wh.merge(LANDED, keyed, keys, [], keep=keep)
+    wh.merge(feed.landed, keyed, keys, [], keep=[c for c in feed.columns if c not in keys], partition_by=["run_id"])
 
 
-def stream_venue_payloads(
+def stream_payloads(
     spark: SparkSession,
     source: str,
     schema,
     wh: Warehouse,
-    registry: DataFrame,
+    feed: Feed,
     source_options: Mapping[str, str] = MappingProxyType({}),
     checkpoint: str | None = None,
 ) -> None:
     """Land every payload of the table at ``source``, a file or a folder of part files (``trigger(availableNow=True)``)."""
-    checkpoint = checkpoint or f"{wh.root}/_checkpoints/venue_payloads"
+    checkpoint = checkpoint or f"{wh.root}/_checkpoints/{feed.name}_payloads"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The parsed batch feeds both the quarantine and the landed rows; keep
         # it for the two merges (it can be recomputed from the source files).
-        parsed = payloads.parse_venue_payloads(spread(batch)).persist()
+        parsed = feed.parse(spread(batch)).persist()
         try:
-            land_batch(wh, parsed, registry)
+            land_batch(wh, parsed, feed)
         finally:
             parsed.unpersist()
 

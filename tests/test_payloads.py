@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import json
+import os
+import uuid
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import landing
 from marquee.plans import payloads as plans
+from marquee.sinks.warehouse import Warehouse
 from marquee.sources import payloads
 from marquee.sources.tables import read_table
+from marquee.streaming.payloads import MOVIE_FEED, stream_payloads, venue_feed
 from tests import brute
 
 
@@ -156,30 +161,27 @@ def test_row_hook_takes_the_place_of_the_registry(spark):
     assert [(r.time, r.city, r.state) for r in rows] == [("10:30 PM", "Here", "Unknown")]
 
 
-def test_payload_stream_equals_landing(spark, folder, scratch):
+@pytest.mark.parametrize("name", ["venue", "movie"])
+def test_payload_stream_equals_landing(spark, folder, scratch, name):
     """Payloads land as three files by landed_at, each picked up by a restart of the stream."""
-    import os
-    import uuid
-
-    import pyarrow.parquet as pq
-    from marquee.sinks.warehouse import Warehouse
-    from marquee.streaming.payloads import LANDED, stream_venue_payloads
-
-    table = read_table(spark, folder, "venue_payloads")
+    venue = name == "venue"
+    table = read_table(spark, folder, "venue_payloads" if venue else "movie_pages")
+    feed = venue_feed(read_table(spark, folder, "registry_records")) if venue else MOVIE_FEED
     stamps = sorted(r[0] for r in table.select("landed_at").collect())
     cuts = [stamps[len(stamps) // 3], stamps[2 * len(stamps) // 3]]
-    landing = f"{scratch}/payload-landing-{uuid.uuid4().hex[:8]}"
-    os.makedirs(landing)
+    landing_folder = f"{scratch}/payload-landing-{uuid.uuid4().hex[:8]}"
+    os.makedirs(landing_folder)
     wh = Warehouse(spark, f"{scratch}/payload-wh-{uuid.uuid4().hex[:8]}")
     conds = [F.col("landed_at") <= F.lit(cuts[0]),
              (F.col("landed_at") > F.lit(cuts[0])) & (F.col("landed_at") <= F.lit(cuts[1])),
              F.col("landed_at") > F.lit(cuts[1])]
     for i, cond in enumerate(conds):
-        pq.write_table(table.where(cond).toArrow(), f"{landing}/part{i}.parquet")
-        stream_venue_payloads(spark, landing, table.schema, wh, read_table(spark, folder, "registry_records"),
-                              checkpoint=f"{landing}-checkpoint")
-    streamed = wh.rows(LANDED).select(*plans.LANDED_COLUMNS)
-    assert rows_of(streamed) == rows_of(plans.venue_payload_landing(spark, folder))
+        pq.write_table(table.where(cond).toArrow(), f"{landing_folder}/part{i}.parquet")
+        stream_payloads(spark, landing_folder, table.schema, wh, feed, checkpoint=f"{landing_folder}-checkpoint")
+    whole = plans.venue_payload_landing(spark, folder) if venue else plans.movie_page_landing(spark, folder)
+    assert rows_of(wh.rows(feed.landed).select(*whole.columns)) == rows_of(whole)
+    bad = feed.parse(table).where("status != 'ok'").select("payload_id", "status")
+    assert rows_of(wh.rows(feed.quarantine).select("payload_id", "status")) == rows_of(bad)
 
 
 def test_payload_health(spark, folder):
