@@ -9,6 +9,7 @@ emptiest of the other, so that windows end up almost equally full.
 from __future__ import annotations
 
 import heapq
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -27,8 +28,12 @@ from marquee.session import ship_package
 CAPACITY = 4096
 GROUP_WINDOWS = 128
 SEPARATOR = 2
-# Entries of a worker's cache of encoded words; frequent words come early and stay.
+# Entries in each half of a worker's cache of encoded words.
 CACHED_WORDS = 600_000
+# Marks that the vocabulary splits from the word before them.
+MARKS = ".,!?;:"
+# Letters whose lower case may depend on their neighbours or on the library: those beyond Latin, and the dotted capital I.
+OTHER_CASE = re.compile("[^\x00-\u012f\u0131-\u024f]")
 # The vocabulary's white space is Unicode's; Python's split() also takes these control characters.
 CONTROL = re.compile("[\x1c-\x1f]")
 SPACE = re.compile(r"[^\S\x1c-\x1f]+")
@@ -40,23 +45,62 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 def _word_ids(model: bytes):
     """Function from texts to their ids as little-endian 32-bit bytes.
 
-    The vocabulary splits at white space before anything else, so a text's
-    ids are those of its words in a row and each distinct word is encoded once.
+    The vocabulary lowers case and splits at white space before anything
+    else, so a text's ids are those of its words in a row and each distinct
+    word is encoded once. A mark that ends a word is split off too: words
+    with and without it share an entry.
     """
+    # Spark runs a task on every core; threads of the library's own would only compete.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(model.decode())
-    known: dict[str, bytes] = {}
+
+    last = np.zeros(tokenizer.get_vocab_size(), bool)
+    last[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def ids_of(words: list[str]) -> Iterator[bytes]:
+        """Ids of each word. Words of letters alone go in one text, where each ends with the first id that ends a word."""
+        letters = [word for word in words if word.isalpha()]
+        ids = np.array(tokenizer.encode(" ".join(letters), add_special_tokens=False).ids, "<u4")
+        ends = np.flatnonzero(last[ids]) + 1
+        if len(ends) != len(letters):
+            letters, ends = [], ends[:0]
+        text, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
+        found = {word: text[start:end] for word, start, end in zip(letters, cuts, cuts[1:])}
+        rest = [word for word in words if word not in found]
+        encoded = tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        found.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(rest, encoded, strict=True))
+        return map(found.__getitem__, words)
+
+    marks = dict(zip(MARKS, ids_of(list(MARKS)), strict=True))
+    # Words in use lately, and those of the time before; the older half goes when the newer is full.
+    recent: dict[str, bytes] = {}
+    older: dict[str, bytes] = {}
+
+    def stem(word: str) -> str:
+        return word[:-1] if word[-1:] in marks and word[-2:-1].isalpha() else word
 
     def encode(texts: list[str]) -> list[bytes]:
-        split = [SPACE.split(t) if CONTROL.search(t) else t.split() for t in texts]
-        new = list({w for words in split for w in words if w not in known})
-        found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, found, strict=True)}
-        room = CACHED_WORDS - len(known)
-        known.update(list(fresh.items())[:max(0, room)])
-        ids = {**known, **fresh}.__getitem__ if len(fresh) > max(0, room) else known.__getitem__
-        return [b"".join(map(ids, words)) for words in split]
+        nonlocal recent, older
+        lowered = [t if OTHER_CASE.search(t) else t.lower() for t in texts]
+        split = [SPACE.split(t) if CONTROL.search(t) else t.split() for t in lowered]
+        here: dict[str, bytes] = {}
+        new = set().union(*split).difference(recent)
+        for word in new:
+            if word in older:
+                here[word] = older[word]
+        stems = list({s for s in map(stem, new.difference(here)) if s not in recent and s not in here and s not in older})
+        here.update(zip(stems, ids_of(stems), strict=True))
+        for word in new:
+            if word not in here:
+                base = stem(word)
+                ids = here.get(base) or recent.get(base) or older.get(base, b"")
+                here[word] = ids + marks[word[-1]] if base != word else ids
+        if len(recent) + len(here) > CACHED_WORDS:
+            recent, older = {w: recent[w] for w in set().union(*split).intersection(recent)}, recent
+        recent.update(here)
+        return [b"".join(map(recent.__getitem__, words)) for words in split]
 
     return encode
 
