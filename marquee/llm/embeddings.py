@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -210,18 +211,23 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     Two vectors are linked if their cosine reaches ``similarity``. Equal
     vectors are compared once and counted with their number. Vectors that
-    are null, zero, hold null or non-finite numbers, or differ in length
-    from most others link with nothing.
+    are null, zero, or hold null or non-finite numbers link with nothing.
+    Vectors of different lengths have no cosine, so each length that occurs
+    is searched for itself. An empty table gives no rows.
     """
-    spark = vectors.sparkSession
-    ship_package(spark)
+    ship_package(vectors.sparkSession)
     rows = vectors.select("vec_id", "embedding")
     usable = rows.filter(_usable("embedding"))
-    length = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if length is None:
-        return alone
-    usable = usable.filter(F.size("embedding") == length["n"])
+    lengths = sorted(r[0] for r in usable.select(F.size("embedding")).distinct().collect())
+    alone = rows.filter(~_usable("embedding")).select(
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")
+    )
+    return reduce(DataFrame.union, [_linked(usable.filter(F.size("embedding") == n), similarity) for n in lengths] + [alone])
+
+
+def _linked(usable: DataFrame, similarity: float) -> DataFrame:
+    """``near_vectors`` for usable vectors of one length."""
+    spark = usable.sparkSession
     classes = saved(usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "vectors")
     sample = classes.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").toPandas()
     # Vectors are stored once per list they visit, so lists that fit in a block are not cut finer.
@@ -245,11 +251,9 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFram
         .select("embedding", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
                 F.coalesce("component", "vec_id").alias("component_id"))
     )
-    found = usable.join(result, "embedding").select(
+    return usable.join(result, "embedding").select(
         "vec_id", "n_links", "component_id", (F.col("component_id") == F.col("vec_id")).alias("kept")
     )
-    unusable = rows.filter(~_usable("embedding") | (F.size("embedding") != length["n"])).select("vec_id")
-    return found.union(alone.join(unusable.distinct(), "vec_id", "left_semi"))
 
 
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:

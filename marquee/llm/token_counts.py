@@ -8,6 +8,7 @@ adding up its tail.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,6 +21,9 @@ from marquee.session import ship_package
 
 # Split pattern published with the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as the split pattern sees it; longer runs than LONG_RUN are encoded by themselves.
+WHITE_RUN = re.compile(r"[^\S\x1c-\x1f]+")
+LONG_RUN = 50_000
 
 
 @lru_cache(maxsize=2)
@@ -33,15 +37,32 @@ def _encoding(ranks: bytes):
     )
 
 
+def token_count(encoding, text: str) -> int:
+    """Tokens of a text, also where white space runs on beyond what the split pattern can take in one go.
+
+    The pattern makes one piece of a run but for its last character, which
+    may belong to the next word, so a long run's piece is encoded by itself.
+    """
+    if len(text) < LONG_RUN:
+        return len(encoding.encode_ordinary(text))
+    count, start = 0, 0
+    for run in WHITE_RUN.finditer(text):
+        if run.end() - run.start() >= LONG_RUN:
+            end = run.end() - (run.end() < len(text))
+            count += len(encoding.encode_ordinary(text[start:run.start()])) + len(encoding._encode_single_piece(text[run.start():end]))
+            start = end
+    return count + len(encoding.encode_ordinary(text[start:]))
+
+
 def encoded_lengths(docs: DataFrame, ranks: bytes, text: str = "text", by: str = "source") -> DataFrame:
     """Columns ``by`` and ``length``: tokens of each document's whole text; a null text has none."""
     ship_package(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(sent.value).encode_ordinary
+        encoding = _encoding(sent.value)
         for batch in batches:
-            sizes = [len(encode(t)) if t else 0 for t in batch.column(1).to_pylist()]
+            sizes = [token_count(encoding, t) if t else 0 for t in batch.column(1).to_pylist()]
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64())], names=["by", "length"])
 
     rows = docs.select(F.col(by).cast("string").alias("by"), F.col(text).alias("text"))

@@ -77,6 +77,28 @@ def test_token_totals(spark, corpus):
         assert r["quantile"] == pytest.approx(sum(n <= r.length for n in lengths) / len(lengths))
 
 
+@pytest.mark.parametrize("run", [" " * 60_000, "\n \t" * 20_000, " " * 59_999 + "\n"])
+def test_long_white_space_is_counted_exactly(run):
+    encoding = token_counts._encoding(tokenizer_file("byte_bpe_50k.tiktoken"))
+    for text in ("x" + run + "y", run, run + "y. " + run, "x " + run + "1", "x" + run, run + "'s z"):
+        assert token_counts.token_count(encoding, text) == len(encoding.encode_ordinary(text))
+    assert token_counts.token_count(encoding, "a" + "\n" * 2_000_000 + "b") == 1_000_003
+
+
+def test_word_ids_equal_those_of_whole_texts():
+    """Marks, cases and scripts at which splitting a text into words could go wrong; invented for this test."""
+    from tokenizers import Tokenizer
+
+    model = tokenizer_file("word_bpe_49k.json")
+    texts = [
+        "İstanbul ΟΔΟΣ. ΣΑΣ, x", "a.. b.' c's. d't, 5. 55.", "é. É, e\u0301.", "<|endoftext|>. x", "\x1c a.\x1d b", ". , ..",
+        "don't. 'S. It's, x’s.", "ǅ. ß. ẞ", "A; B; c:", "", " ", PASSAGE, PASSAGE.upper(),
+    ]
+    encode, whole = packing._word_ids(model), Tokenizer.from_str(model.decode())
+    expected = [array("I", whole.encode(t, add_special_tokens=False).ids).tobytes() for t in texts]
+    assert encode(texts) == expected and encode(texts) == expected
+
+
 def test_shards_hold_near_equal_bytes_at_gapless_positions(spark, corpus):
     rows = sharding.shard_documents(spark, corpus, shards=3).collect()
     assert {r.doc_id: (r["size"], r.text_crc32) for r in rows} == {
@@ -227,7 +249,7 @@ def test_near_vectors(spark, monkeypatch):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 16))
     rows = [list(map(float, centres[i % 12] + rng.normal(size=16) * 0.3)) for i in range(300)]
-    rows += [rows[0]] * 5 + [None, [0.0] * 16, [float("nan")] * 16, [None] + [1.0] * 15, [1.0] * 3, []]
+    rows += [rows[0]] * 5 + [None, [0.0] * 16, [float("nan")] * 16, [None] + [1.0] * 15, [1.0] * 3, [], [2.0] * 3]
     frame = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<float>")
     unit = np.array(rows[:305], np.float32).astype(float)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
@@ -237,6 +259,7 @@ def test_near_vectors(spark, monkeypatch):
     for _ in range(305):
         label = np.minimum(label, np.where(linked, label[None], 305).min(axis=1))
     expected = {i: (int(linked[i].sum()), int(label[i])) for i in range(305)} | {i: (0, i) for i in range(305, len(rows))}
+    expected |= {309: (1, 309), 311: (1, 309)}  # equal direction, in a length of their own
     assert {r.vec_id: (r.n_links, r.component_id) for r in embeddings.near_vectors(frame).collect()} == expected
 
 
