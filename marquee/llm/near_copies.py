@@ -22,11 +22,8 @@ from marquee.session import ship_package
 
 SIMILARITY = 80  # per cent
 RETAINED = 32
-# Smallest values that get an inverted list. A pair at the threshold shares none of them once in a million.
-LISTED = 9
-# A longer list is cut up by pairs of retained values, and what is still longer into parts around its first member.
-LONG_LIST = 1000
-PART = 4000
+# Members of one inverted list that are compared in one go.
+BLOCK = 4000
 # Estimated similarity from which sets are compared. A pair at the threshold falls below it twice in ten million.
 ESTIMATE = 0.4
 # Fills sketches of fewer values; larger than all of them.
@@ -145,31 +142,44 @@ def _list_links(docs: np.ndarray, sketch: np.ndarray, bounds: np.ndarray) -> pd.
     return pd.DataFrame({"a": a, "b": b})[a != b].drop_duplicates()
 
 
+def inverted_lists(classes: DataFrame) -> DataFrame:
+    """``doc_id`` and ``key`` of the lists in which alike sketches meet.
+
+    Of its n retained values a document lists the rarest, all but 40 per cent
+    (``ESTIMATE``) and one more. Two sketches alike enough share at least 40
+    per cent of either's values, so among those listed they share one. Values
+    that one document alone retains need no list, and lists of equal
+    members count once.
+    """
+    values = classes.select("doc_id", F.size("retained").alias("n"), F.explode("retained").alias("key"))
+    holders = values.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
+    shared = values.join(holders, "key").groupBy("doc_id", "n").agg(F.sort_array(F.collect_list(F.struct("holders", "key"))).alias("shared"))
+    listed = F.col("n") - F.ceil(F.col("n") * ESTIMATE) + 1
+    # Values held by no other document are the rarest of all and take the first places.
+    places = F.greatest(listed - (F.col("n") - F.size("shared")), F.lit(0)).cast("int")
+    lists = shared.select("doc_id", F.explode(F.slice("shared", F.lit(1), places)).alias("v")).select("doc_id", "v.key")
+    members = lists.groupBy("key").agg(
+        F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("doc_id")).alias("a"),
+        F.bit_xor(F.xxhash64(F.lit(1), "doc_id")).alias("b"),
+    ).filter("members > 1")
+    distinct = members.groupBy("members", "a", "b").agg(F.min("key").alias("key")).select("key", "members")
+    return lists.join(distinct, "key")
+
+
 def candidate_links(classes: DataFrame) -> DataFrame:
-    """Links (a, b) that put documents with overlapping sketches into one family."""
+    """Links (a, b) that put documents with alike sketches into one family.
+
+    A long list is cut into blocks, and every two blocks meet, so no pair is parted.
+    """
     # The upper half of each value is enough to compare two sketches, and keeps their order.
     short = F.transform("retained", lambda v: F.least(F.shiftright(v, 32), F.lit(NO_VALUE - 1)).cast("int"))
-    rows = classes.select("doc_id", F.slice("retained", 1, LISTED).alias("listed"), short.alias("retained"))
-    lists = rows.select("doc_id", F.explode("listed").alias("key"))
-    length = lists.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-    common = length.filter(F.col("members") > LONG_LIST).select("key")
-    wide = rows.select("doc_id", "listed", F.explode("listed").alias("key"))
-    pairs = wide.join(common, "key").select(
-        "doc_id", F.explode(F.filter("listed", lambda v: v != F.col("key"))).alias("other"), "key"
-    ).select("doc_id", F.xxhash64(F.least("key", "other"), F.greatest("key", "other")).alias("key")).distinct()
-    # A document whose whole set is one common shingle has no second value; its class is that shingle alone.
-    keys = lists.join(length.filter(F.col("members") <= LONG_LIST).select("key"), "key", "left_semi").select("doc_id", "key")
-    both = keys.union(pairs)
-    members = both.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("doc_id").alias("first"))
-    members = members.filter("members > 1").withColumn("parts", F.ceil(F.col("members") / PART))
-    dealt = both.join(members.select("key", "parts"), "key").select(
-        # Dealt anew for each list, so two documents that one list parts can meet in another.
-        "doc_id", "key", F.pmod(F.xxhash64("doc_id", "key"), F.col("parts")).alias("part")
-    )
-    firsts = members.filter("parts > 1").select(
-        F.col("first").alias("doc_id"), "key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    rows = classes.select("doc_id", short.alias("retained"))
+    blocks = F.ceil(F.col("members") / BLOCK)
+    met = inverted_lists(classes).withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    cells = met.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "doc_id", "key", (F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")).alias("part")
     )
-    full = dealt.union(firsts).distinct().join(rows.select("doc_id", "retained"), "doc_id")
+    full = cells.join(rows, "doc_id")
     ordered = full.repartition("key", "part").sortWithinPartitions("key", "part", "doc_id")
     return ordered.mapInPandas(_families, "a long, b long").distinct()
 

@@ -214,8 +214,10 @@ def shingle_sets(size: int) -> dict[int, set]:
     return {i: {tuple(w[k:k + size]) for k in range(max(1, len(w) - size + 1))} - {()} for i, w in words.items()}
 
 
+@pytest.mark.parametrize("block", [4000, 2])
 @pytest.mark.parametrize("size", [2, 5])
-def test_near_copies(spark, docs, size):
+def test_near_copies(spark, docs, size, block, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", block)
     sets = shingle_sets(size)
     label = {i: i for i in sets}
     for b in sets:
