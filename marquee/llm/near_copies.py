@@ -225,7 +225,8 @@ def confirmed_links(docs: DataFrame, families: DataFrame, size: int, similarity:
 
     blocks = families.groupBy("component").agg(F.ceil(F.sum("n_shingles") / FAMILY_SHINGLES).alias("blocks"))
     member = families.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-    sets = docs.select("doc_id", "text").join(member, "doc_id").select(
+    # Families grow with the corpus, so they are never broadcast to the texts, not even while they are few.
+    sets = docs.select("doc_id", "text").join(member.hint("merge"), "doc_id").select(
         "doc_id", "component", "block", "blocks", shingles(F.col("text"), size).alias("s")
     )
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
