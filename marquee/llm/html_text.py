@@ -33,15 +33,24 @@ INLINE = frozenset(
     "sub sup time tt u var wbr br img".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements, and words in an element's class, id or role, that mark what surrounds an article.
-AROUND = frozenset("nav header footer aside form button select menu dialog head".split())
+# Elements that surround an article, whatever they hold.
+AROUND = frozenset("nav footer aside button select menu dialog head".split())
+# The same for elements that may also hold the article or its title.
+OFTEN_AROUND = frozenset("header form".split())
 LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-AROUND_LABEL = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|nav\w*|menu|breadcrumbs?"
-    r"|header|masthead|footer|sidebar|complementary|contentinfo|comments?|disqus|replies|related|share|sharing|social"
-    r"|newsletter|subscribe|login|search)(?:$|[\s_-])",
-    re.I,
+# Words in a class, id or role that hint at surroundings, and those that hint at reader comments.
+AROUND_WORD = re.compile(
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|nav\w*|menu|breadcrumbs?|masthead|footer"
+    r"|sidebar|complementary|contentinfo|related|share|sharing|social|newsletter|subscribe|login"
 )
+COMMENTS = frozenset("comment comments disqus replies".split())
+# These hint at surroundings only where the label does not speak of an article's own part (``post-header``, ``search-result``).
+OUTER = frozenset("header search".split())
+OWN = frozenset("article post entry story section content result results".split())
+# A label that begins so tells how a page is laid out (``has-sidebar``), not what the element is.
+LAYOUT = frozenset("has no with without is show hide".split())
+# Elements that say they hold the article.
+ARTICLE = frozenset(("article", "main"))
 # Elements of running text: beside an article's text they belong to it, however short they are.
 RUNNING = frozenset("h1 h2 h3 h4 h5 h6 p ul ol dl blockquote pre table figure section".split())
 # An opening tag ends an open element of its own kind.
@@ -49,14 +58,29 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 
 
 class _Node:
-    __slots__ = ("name", "parent", "end", "chars", "tags", "link_chars", "link_tags", "density", "sum", "around")
+    __slots__ = ("name", "parent", "end", "chars", "tags", "link_chars", "link_tags", "density", "sum", "around", "hint")
 
-    def __init__(self, name: str, parent: int, around: bool):
-        self.name, self.parent, self.around, self.end = name, parent, around, 0
+    def __init__(self, name: str, parent: int, around: bool, hint: str = ""):
+        self.name, self.parent, self.around, self.hint, self.end = name, parent, around, hint, 0
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
 
 
+def _hint(attributes: str, in_article: bool) -> str:
+    """What the class, id and role of an element hint at: ``around`` an article, reader ``comments``, or nothing."""
+    hint = ""
+    for label in " ".join("".join(found) for found in LABEL.findall(attributes)).lower().split():
+        words = re.split("[_-]+", label)
+        if words[0] in LAYOUT:
+            continue
+        if not COMMENTS.isdisjoint(words):
+            return "comments"
+        outer = not in_article and not OUTER.isdisjoint(words) and OWN.isdisjoint(words)
+        if outer or any(AROUND_WORD.fullmatch(word) for word in words):
+            hint = "around"
+    return hint
+
+
 def _tree(page: str) -> tuple[list[_Node], list[tuple[int, int, str]]]:
     """Block elements in page order, and the text pieces as (element, block of text, raw text)."""
     nodes, pieces = [_Node("body", -1, False)], []
@@ -96,9 +120,11 @@ def _tree(page: str) -> tuple[list[_Node], list[tuple[int, int, str]]]:
         ended = ENDS.get(name, {"p"})
         if nodes[open_[-1]].name in ended and len(open_) > 1:
             close(len(open_) - 1)
-        labels = " ".join("".join(found) for found in LABEL.findall(tag["rest"]))
-        around = nodes[open_[-1]].around or name in AROUND or bool(AROUND_LABEL.search(labels))
-        nodes.append(_Node(name, open_[-1], around))
+        in_article = any(nodes[i].name in ARTICLE for i in open_)
+        hint = _hint(tag["rest"], in_article) if "=" in tag["rest"] else ""
+        if name in OFTEN_AROUND and not (name == "header" and in_article):
+            hint = hint or "around"
+        nodes.append(_Node(name, open_[-1], nodes[open_[-1]].around or name in AROUND, hint))
         if name in VOID:
             nodes[-1].end = len(nodes)
         else:
@@ -109,6 +135,35 @@ def _tree(page: str) -> tuple[list[_Node], list[tuple[int, int, str]]]:
     return nodes, pieces
 
 
+def _headed(nodes: list[_Node]) -> list[bool]:
+    """Whether each element is or holds a main heading."""
+    headed = [node.name == "h1" for node in nodes]
+    for i in range(len(nodes) - 1, 0, -1):
+        headed[nodes[i].parent] |= headed[i]
+    return headed
+
+
+def _settle_hints(nodes: list[_Node]) -> None:
+    """Leave out what hints say surrounds the article.
+
+    A hint is void for an element that holds most of the page's text outside
+    links, unless an ``article`` or ``main`` element stands beside it. Reader
+    comments can outgrow an article, so what hints at them has to hold the
+    page's main heading as well.
+    """
+    plain = [0 if node.around else node.chars - node.link_chars for node in nodes]
+    for i in range(len(nodes) - 1, 0, -1):
+        plain[nodes[i].parent] += plain[i]
+    headed, free, above = _headed(nodes), [True] * len(nodes), [0] * len(nodes)
+    for i, node in enumerate(nodes[1:], 1):
+        free[i] = free[node.parent] and not node.around and not node.hint
+        above[i] = above[node.parent] + (free[i] and node.name in ARTICLE)
+    articles = sum(free[i] and node.name in ARTICLE for i, node in enumerate(nodes))
+    for i, node in enumerate(nodes[1:], 1):
+        most = 2 * plain[i] > plain[0] and above[i] == articles and (node.hint != "comments" or headed[i])
+        node.around |= nodes[node.parent].around or bool(node.hint) and not most
+
+
 def _weigh(nodes: list[_Node]) -> None:
     """Composite densities and the sums of their children's, leaving out what surrounds articles."""
     for node in reversed(nodes[1:]):
@@ -166,14 +221,18 @@ def _article(nodes: list[_Node]) -> bytearray:
         if not node.around:
             chars, links = own[node.parent]
             own[node.parent] = chars - node.chars, links - node.link_chars
+    # A title in a container of its own belongs to a text that has none.
+    headed = _headed(nodes)
+    if any(chosen[i] and headed[i] for i in range(len(nodes))):
+        headed = [False] * len(nodes)
     inside = bytearray(len(nodes))  # an element that says it holds the article, and what is in it
     for i, node in enumerate(nodes):
-        inside[i] = node.name in ("article", "main") and holds[i] or i > 0 and inside[node.parent]
+        inside[i] = node.name in ARTICLE and holds[i] or i > 0 and inside[node.parent]
         if chosen[i] or node.around:
             continue
         if holds[i]:
             chosen[i] = own[i][0] > 2 * own[i][1]
-        elif holds[node.parent] and (inside[i] or node.name in RUNNING) and node.chars > 2 * node.link_chars:
+        elif holds[node.parent] and (inside[i] or headed[i] or node.name in RUNNING) and node.chars > 2 * node.link_chars:
             chosen[i:node.end] = b"\1" * (node.end - i)
     return chosen
 
@@ -181,6 +240,7 @@ def _article(nodes: list[_Node]) -> bytearray:
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks of text in page order, one line each; nothing for a null or empty page."""
     nodes, pieces = _tree(page or "")
+    _settle_hints(nodes)
     _weigh(nodes)
     chosen = _article(nodes)
     blocks: dict[int, list[str]] = {}

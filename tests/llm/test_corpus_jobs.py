@@ -300,6 +300,33 @@ def paragraphs(name: str, count: int, size: int = 300, tag: str = "p") -> tuple[
     return "".join(f"<{tag}>{line}</{tag}>" for line in lines), lines
 
 
+# Made-up surroundings of a page, told by their labels only.
+LABELLED = (
+    '<div class="site-header"><h2>Site name</h2></div><div class="top-nav">Home</div><div class="sidebar"><p>Some words beside it.</p></div>'
+    '<div class="post-comments"><p>I liked this, said a reader.</p></div>'
+)
+
+
+@pytest.mark.parametrize("label", ["content has-sidebar", "no-sidebar", "with-nav", "post search-result", "article-header", "comments-open", "modal"])
+def test_main_text_in_containers_with_layout_labels(label):
+    body, lines = paragraphs("a", 8)
+    page = f'<body>{LABELLED}<div class="{label}"><h1>Boats</h1>{body}</div><footer>us</footer></body>'
+    assert html_text.main_text(page).split("\n") == ["Boats", *lines]
+
+
+def test_main_text_with_titles_and_long_surroundings():
+    body, lines = paragraphs("a", 8)
+    for inner in [
+        f"<article><header><h1>Boats</h1></header>{body}</article>",
+        f'<main><div class="post-header"><h1>Boats</h1></div><div>{body}</div></main>',
+        f'<div class="post"><div class="article-header"><h1>Boats</h1></div><div>{body}</div></div>',
+        f'<form id="page"><div><h1>Boats</h1>{body}</div></form>',
+    ]:
+        assert html_text.main_text(f"<body>{LABELLED}{inner}</body>").split("\n") == ["Boats", *lines]
+    for longer in [f'<div class="comments">{body}</div>', f'<div class="ad">{body}</div>', f"<aside>{body}</aside>"]:
+        assert html_text.main_text(f"<body>{longer}<article><h1>Boats</h1><p>It rained.</p></article></body>") == "Boats\nIt rained."
+
+
 @pytest.mark.parametrize("outer", ["article", "div"])
 def test_main_text_in_several_containers(outer):
     menu = "<div>" + "".join(f"<p><a href=/{i}>Some other story {i}</a></p>" for i in range(9)) + "</div>"
