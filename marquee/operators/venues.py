@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 import calendar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import utrim
@@ -183,3 +183,30 @@ def refresh_counts(diff: DataFrame, prunable: DataFrame) -> DataFrame:
         F.count_if(F.col("change") == "pruned").alias("pruned"),
     )
     return counts.select("new", "absent", (F.col("absent") - F.col("pruned")).alias("protected"), "pruned")
+
+
+def venue_history(entries: DataFrame) -> DataFrame:
+    """Periods in which a venue kept its name, address, city and state, over all catalog crawls.
+
+    A period begins with the venue's first listing and whenever a known value
+    changes. Where a crawl leaves a value empty, the last known one holds; one
+    that becomes known for the first time begins no period, and a crawl
+    without the venue ends none. ``last_listed`` is the last crawl that lists
+    the venue in the period; ``valid_to`` is null in the current one.
+    """
+    v = F.col("_v")
+    fields = {"venue_name": "VenueName", "venue_address": "VenueAddress", "city": "City", "state": "State"}
+    listed = entries.where(v["VenueCode"] != "").select(
+        v["VenueCode"].alias("venue_code"), F.to_date(F.right("run_id", F.lit(8)), "yyyyMMdd").alias("crawled"), "payload_id", "entry_pos",
+        *(F.nullif(v[field], F.lit("")).alias(name) for name, field in fields.items()),
+    )
+    listed = keep_one(listed, ["venue_code", "crawled"], ["payload_id", "entry_pos"], last=True)
+    crawls = Window.partitionBy("venue_code").orderBy("crawled")
+    known = listed.select("venue_code", "crawled", *(F.last(name, ignorenulls=True).over(crawls).alias(name) for name in fields))
+    changed = F.greatest(*(F.coalesce(F.col(name) != F.lag(name).over(crawls), F.lit(False)).cast("int") for name in fields))
+    periods = known.withColumn("changed", changed).withColumn("period", F.sum("changed").over(crawls)).groupBy("venue_code", "period").agg(
+        F.min("crawled").alias("valid_from"), F.max("crawled").alias("last_listed"),
+        *(F.max_by(name, "crawled").alias(name) for name in fields),
+    )
+    next_start = F.lead("valid_from").over(Window.partitionBy("venue_code").orderBy("valid_from"))
+    return periods.select("venue_code", "valid_from", next_start.alias("valid_to"), "last_listed", *fields)

@@ -53,6 +53,14 @@ def catalog_venues(spark: SparkSession, folder: str, run_id: str | None = None)
     return discovered(spark, folder, run_id or latest_crawl(spark, folder))
 
 
+def venue_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the history of every venue's name, address, city and state over all crawls."""
+    entries = payloads.catalog_entries(payloads.parse_catalog_payloads(read_table(spark, folder, "catalog_payloads")))
+    wh = Warehouse(spark, new_job_folder(spark, "venue-history"))
+    wh.write("venue_history", venues.venue_history(entries))
+    return wh.read("venue_history")
+
+
 def _crawl(spark: SparkSession, folder: str, run_id: str | None) -> tuple[str, dt.date]:
     run_id = run_id or latest_crawl(spark, folder)
     return run_id, venues.crawl_date(run_id)

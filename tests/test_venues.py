@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections import Counter
 
 import pytest
@@ -141,3 +142,46 @@ def test_regional_recovery(spark, folder):
         expected[c] = {**found[c], "first_tracked": as_of.isoformat()}
     got = {r["venue_code"]: r.asDict() for r in plans.regional_registry_recovery(spark, folder).collect()}
     assert got == expected
+
+
+def test_venue_history(spark):
+    """Made-up crawls of a renamed cinema, one that gets its address later, and one that was away."""
+
+    def entry(code, name, address="1 Quay", city="Port", state="Coast"):
+        return {"VenueCode": code, "VenueName": name, "VenueAddress": address, "City": city, "State": state}
+
+    crawls = {
+        "venues-20261101": [entry("A", "Old"), entry("B", "Bee", None), entry("", "No code"), entry("C", "Sea")],
+        "venues-20261108": [entry("A", "Stale"), entry("A", "New"), entry("B", "Bee", "2 Quay")],
+        "venues-20261115": [entry("A", "", city=None), entry("B", "Bee", ""), entry("C", "Sea")],
+        "venues-20261122": [entry("A", "Old"), entry("B", "Bee", "3 Quay")],
+    }
+    rows = [(i, run, 200, "port", json.dumps({"cinemas": {"BookMyShow": {"aiVN": {"venues": found}}}}), None)
+            for i, (run, found) in enumerate(crawls.items())]
+    rows.append((9, "venues-20261122", 500, "port", "error", None))
+    landed = spark.createDataFrame(
+        rows, "payload_id long, run_id string, http_status int, city_slug string, body string, captured_at timestamp"
+    )
+    history = venues.venue_history(payloads.catalog_entries(payloads.parse_catalog_payloads(landed)))
+
+    def day(number):
+        return number and dt.date(2026, 11, number)
+
+    place = ("Port", "Coast")
+    assert sorted(map(tuple, history.collect()), key=lambda r: r[:2]) == [
+        ("A", day(1), day(8), day(1), "Old", "1 Quay", *place),
+        ("A", day(8), day(22), day(15), "New", "1 Quay", *place),
+        ("A", day(22), None, day(22), "Old", "1 Quay", *place),
+        ("B", day(1), day(22), day(15), "Bee", "2 Quay", *place),
+        ("B", day(22), None, day(22), "Bee", "3 Quay", *place),
+        ("C", day(1), None, day(15), "Sea", "1 Quay", *place),
+    ]
+
+
+def test_venue_history_job(spark, folder):
+    history = plans.venue_history(spark, folder)
+    coded = payloads.catalog_entries(payloads.parse_catalog_payloads(read_table(spark, folder, "catalog_payloads")))
+    codes = coded.where("_v.VenueCode != ''").select("_v.VenueCode").distinct().count()
+    assert history.select("venue_code", "valid_from").distinct().count() == history.count() >= codes
+    assert history.where("valid_to is null").count() == codes
+    assert history.where("last_listed < valid_from or last_listed >= valid_to").count() == 0
