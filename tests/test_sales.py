@@ -166,3 +166,33 @@ def test_reconciled_matches_equal_an_ingest_with_all_matches(spark, odd, scratch
         late, early = (wh.rows(table) for wh in states)
         assert norm(late.select(early.columns).collect()) == norm(early.collect()), table
     assert reconcile_matches(states[0], runs, matches, movies, tables) == 0
+
+
+def test_schedule_matches(spark):
+    """Made-up listings: one film under two names, another in one shared slot, and rows that tell nothing."""
+    day, hall = "20261110", "Lux"
+    rows = [
+        ("District", "m1", "Boats", day, " LUX ", "9:30 PM"), ("District", "m1", "Boats", day, " LUX ", "9:30 PM"),
+        ("District", "m1", "Boats", day, hall, "6:00 PM"), ("District", "m1", "Boats", day, hall, "1:00 PM"),
+        ("District", "m2", "Alone", day, "Rex", "9:30 PM"), ("District", "", "None", day, hall, "9:30 PM"),
+        ("District", "m3", "Lamps", None, hall, "9:30 PM"), ("District", "m3", "Lamps", day, "", "9:30 PM"),
+        ("District", "m3", "Lamps", day, hall, "TBA"),
+        ("BMS", None, "The Boats [2D | Hindi]", day, hall, "09:30 PM"), ("BMS", None, "The Boats [2D | Hindi]", day, hall, "06:00 PM"),
+        ("BMS", None, "Harbour [2D | Hindi]", day, hall, "09:30 PM"), ("BMS", None, "Abbey [2D | Hindi]", day, hall, "06:00 PM"),
+        ("BMS", None, None, day, hall, "01:00 PM"), ("BMS", None, "Lamps", None, hall, "09:30 PM"),
+        ("BMS", None, "Lamps", day, None, "09:30 PM"), ("BMS", None, "Lamps", day, hall, "TBA"),
+    ]
+    shows = spark.createDataFrame(
+        rows, "source string, district_movie_id string, movie string, date_code string, venue string, time string"
+    )
+    assert sorted(map(tuple, matching.schedule_matches(shows).collect()), key=lambda r: r[-1]) == [
+        ("m1", "The Boats [2D | Hindi]", 2, 2, 1.0, 1),
+        ("m1", "Abbey [2D | Hindi]", 1, 2, 0.5, 2),
+        ("m1", "Harbour [2D | Hindi]", 1, 2, 0.5, 3),
+    ]
+
+
+def test_schedule_matches_job(spark, odd):
+    found = sales.schedule_matches(spark, odd).collect()
+    assert len({(r.district_movie_id, r.variant_key) for r in found}) == len(found)
+    assert all(0 < r.shared <= r.comparable and r.share == r.shared / r.comparable for r in found)
