@@ -184,6 +184,39 @@ def test_payload_stream_equals_landing(spark, folder, scratch, name):
     assert rows_of(wh.rows(feed.quarantine).select("payload_id", "status")) == rows_of(bad)
 
 
+class _RowsOnly(Warehouse):
+    """A warehouse whose merges take no changes that are still to be parsed."""
+
+    def merge(self, table, changes, *args, **kwargs):
+        assert "from_json" not in plan_of(changes)
+        super().merge(table, changes, *args, **kwargs)
+
+
+def test_stream_merges_rows_without_their_payloads(spark, sf0001, scratch):
+    path = f"{sf0001}/movie_pages.parquet"
+    wh = _RowsOnly(spark, f"{scratch}/payload-wh-{uuid.uuid4().hex[:8]}")
+    stream_payloads(spark, path, spark.read.parquet(path).schema, wh, MOVIE_FEED)
+    assert wh.rows(MOVIE_FEED.landed).count() == plans.movie_page_landing(spark, sf0001).count()
+
+
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_lists_in_payloads_are_taken_apart_without_the_whole_body(spark, sf0001):
+    pages, bodies = plans.movie_pages(spark, sf0001), plans.venue_payloads(spark, sf0001)
+    for rows in (payloads.flatten_movie_feed(pages), payloads.flatten_venue_feed(bodies)):
+        steps = [line for line in plan_of(rows).splitlines() if "Generate posexplode" in line]
+        assert steps and not any("parsed#" in line for line in steps)
+
+
+@pytest.mark.parametrize("parsed", [plans.movie_pages, plans.venue_payloads])
+def test_bodies_are_parsed_after_they_are_spread(spark, sf0001, parsed):
+    plan = plan_of(parsed(spark, sf0001).where("status = 'ok'").select("payload_id"))
+    above, _, below = plan.partition("Repartition")
+    assert "from_json" in above and below and "from_json" not in below
+
+
 def test_payload_health(spark, folder):
     counts = {}
     tables = (("venue", "venue_payloads", lambda r: brute.venue_status(r["body"])),
