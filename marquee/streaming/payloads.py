@@ -63,16 +63,26 @@ MOVIE_FEED = Feed(
 )
 
 
-def land_batch(wh: Warehouse, parsed: DataFrame, feed: Feed) -> None:
+def _staged(wh: Warehouse, rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written once and read back, so that a merge moves no payload bodies and parses none again."""
+    path = wh.path(f"_landing/{name}")
+    rows.write.mode("overwrite").parquet(path)
+    return wh.spark.read.schema(rows.schema).parquet(path)
+
+
+def land_batch(wh: Warehouse, parsed: DataFrame, feed: Feed, batch_id: int) -> None:
     """Merge one batch of parsed payloads into the feed's landed rows and quarantine."""
     bad = parsed.where(F.col("status") != "ok").select("payload_id", "run_id", "status", "landed_at")
+    bad = _staged(wh, bad, f"{feed.quarantine}/batch={batch_id}")
     o = order_struct("payload_id", tie=CHANGE_TIE)
     wh.merge(
         feed.quarantine, bad.withColumns({FIRST: o, LAST: o}), ["run_id", "payload_id"], ["status", "landed_at"],
         partition_by=["run_id"],
     )
+    rows = feed.flatten(parsed).select(*dict.fromkeys((*feed.columns, *feed.order)))
+    rows = _staged(wh, rows, f"{feed.landed}/batch={batch_id}")
     order = order_struct(*feed.order, tie=CHANGE_TIE)
-    keyed = feed.flatten(parsed).select(*feed.columns, order.alias(FIRST), order.alias(LAST))
+    keyed = rows.select(*feed.columns, order.alias(FIRST), order.alias(LAST))
     keys = ["run_id", *shows.SCREENING_KEY]
     wh.merge(feed.landed, keyed, keys, [], keep=[c for c in feed.columns if c not in keys], partition_by=["run_id"])
 
@@ -90,13 +100,7 @@ def stream_payloads(
     checkpoint = checkpoint or f"{wh.root}/_checkpoints/{feed.name}_payloads"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The parsed batch feeds both the quarantine and the landed rows; keep
-        # it for the two merges (it can be recomputed from the source files).
-        parsed = feed.parse(spread(batch)).persist()
-        try:
-            land_batch(wh, parsed, feed)
-        finally:
-            parsed.unpersist()
+        land_batch(wh, feed.parse(spread(batch)), feed, batch_id)
 
     stream = spark.readStream.schema(schema).options(**source_options).parquet(stream_path(source))
     query = (
