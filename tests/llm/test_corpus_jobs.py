@@ -181,6 +181,24 @@ def test_few_trusted_documents_reject_low_quality_too(spark, data_root):
     assert judged.filter("not base_failed").agg(F.avg(F.col("kept").cast("int"))).first()[0] < 0.15
 
 
+def test_every_trusted_document_counts_and_sets_the_threshold(spark):
+    """Ratios and threshold against plain counts over more trusted documents than one task should be sent."""
+    texts = spark.range(21_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *(
+        F.concat(F.lit("w"), F.col("id") * k % (89 + k)) for k in range(1, 13))).alias("text"))
+    trusted = texts.filter("doc_id % 50 > 0").select("doc_id")
+    fitted = quality.fit_ratios(texts, trusted).first()
+
+    buckets = np.array([r[0] for r in texts.orderBy("doc_id").select(
+        F.transform(quality._grams(F.col("text")), quality._bucket)).collect()])
+    own = buckets[np.arange(len(buckets)) % 50 > 0]
+    target, corpus = (np.bincount(b.ravel(), minlength=quality.BUCKETS) for b in (own, buckets))
+    share = (corpus + 1) / (corpus + 1).sum()
+    assert np.allclose(fitted.ratios, np.log((target + quality.PRIOR * share) / (target.sum() + quality.PRIOR) / share))
+    times = (own[:, :, None] == own[:, None, :]).sum(axis=2)
+    rest = (target[own] - times + quality.PRIOR * share[own]) / (target.sum() - own.shape[1] + quality.PRIOR)
+    assert fitted.threshold == pytest.approx(np.quantile(np.log(rest / share[own]).mean(axis=1), quality.LOST))
+
+
 @pytest.mark.parametrize("block_bytes", [500, 1 << 23])
 def test_repeated_passages(spark, corpus, monkeypatch, block_bytes):
     monkeypatch.setattr(repeats, "BLOCK_BYTES", block_bytes)
