@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marquee.operators import landing
 from marquee.plans import payloads as plans
 from marquee.sinks.warehouse import Warehouse
-from marquee.sources import payloads
+from marquee.sources import payloads, tables
 from marquee.sources.tables import read_table
 from marquee.streaming.payloads import MOVIE_FEED, stream_payloads, venue_feed
 from tests import brute
@@ -217,6 +217,28 @@ def test_bodies_are_parsed_after_they_are_spread(spark, sf0001, parsed):
     assert "from_json" in above and below and "from_json" not in below
 
 
+def test_more_text_is_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "BYTES_A_TASK", 1000)
+    short, long = (
+        spark.range(0, 100, 1, 1).select(F.col("id").alias("payload_id"), F.repeat(F.lit("é"), n).alias("body")) for n in (1, 5000)
+    )
+    assert tables.spread(long).rdd.getNumPartitions() == 1000
+    assert tables.spread(short).rdd.getNumPartitions() < 1000
+    assert tables.spread(short.limit(0)).count() == 0
+
+
+def test_embedded_page_data(spark):
+    """Pages made up for this test: the first closed script counts, whatever stands around or inside it."""
+    start, end = payloads.PAGE_DATA_START, payloads.PAGE_DATA_END
+    pages = {
+        f"é{end}{start}{{1}}{end} {start}2{end}": "{1}", f"{start}a\n{start}b{end}{end}": f"a\n{start}b",
+        f"{start}{end}{start}2{end}": None, f"{end}{start}open": None, "no data": None, "": None, f"日本{start}語{end}": "語",
+    }
+    rows = spark.createDataFrame([*((p,) for p in pages), (None,)], "page string")
+    found = {r.page: r.text for r in rows.select("page", payloads.embedded_page_data(F.col("page")).alias("text")).collect()}
+    assert found == {**pages, None: None}
+
+
 def test_payload_health(spark, folder):
     counts = {}
     tables = (("venue", "venue_payloads", lambda r: brute.venue_status(r["body"])),
